@@ -80,8 +80,7 @@ class ChangeCapture:
 
     def _stage(self, extract: DataFrame, base: list[LoadEntry], load_date: datetime, load_no: int, start: int) -> LoadEntry:
         delta = unseen_versions(extract, self.history.read(base), self.spec, self.compare)
-        n, lo, hi = self.history.stage(number_versions(delta, self.spec, start), load_no)
-        return LoadEntry(load_no, load_date, n, lo, hi)
+        return self.history.stage(number_versions(delta, self.spec, start), load_no, load_date)
 
     def load(self, extract: DataFrame, load_date: datetime) -> DataFrame:
         """Append the extract's unseen versions as one load; return them.
@@ -97,7 +96,7 @@ class ChangeCapture:
         if visible and load_date < visible[-1].load_date:
             raise LateLoad(f"load {load_date} is older than the latest load {visible[-1].load_date}")
         entry = self._stage(extract, visible, load_date, self.history.next_load_no(), self.next_start())
-        self.history.commit([(entry.load_no, entry.load_date, entry.rows_written, entry.first_sk, entry.last_sk)])
+        self.history.commit([entry])
         return self.history.read([entry])
 
     def replay(
@@ -147,9 +146,7 @@ class ChangeCapture:
             load_no += 1
             if entry.last_sk is not None:
                 start = entry.last_sk + 1
-        self.history.commit(
-            [(e.load_no, e.load_date, e.rows_written, e.first_sk, e.last_sk) for e in staged], retired
-        )
+        self.history.commit(staged, retired)
         return staged
 
 

@@ -91,6 +91,7 @@ LOAD_LOG_SCHEMA = T.StructType(
         T.StructField("rows_written", T.LongType(), True),
         T.StructField("first_sk", T.LongType(), True),
         T.StructField("last_sk", T.LongType(), True),
+        T.StructField("folder", T.StringType(), True),
         T.StructField("logged_at", T.TimestampNTZType(), True),
     ]
 )
@@ -113,6 +114,7 @@ class LoadEntry:
     rows_written: int
     first_sk: int | None
     last_sk: int | None
+    folder: str
 
 
 class SpecMismatch(ValueError):
@@ -197,7 +199,7 @@ class HistoryTable:
         rows = self.entries()
         retired = {r["load_no"] for r in rows if r["action"] == "retired"}
         loads = [
-            LoadEntry(r["load_no"], r["load_date"], r["rows_written"], r["first_sk"], r["last_sk"])
+            LoadEntry(r["load_no"], r["load_date"], r["rows_written"], r["first_sk"], r["last_sk"], r["folder"])
             for r in rows
             if r["action"] == "loaded" and r["load_no"] not in retired
         ]
@@ -210,8 +212,9 @@ class HistoryTable:
         """Highest key ever issued, retired loads included, so none is reused."""
         return max((r["last_sk"] for r in self.entries() if r["last_sk"] is not None), default=None)
 
-    def load_path(self, load_no: int) -> str:
-        return f"{self.root}/data/load_no={load_no}"
+    def load_folder(self, load_no: int) -> str:
+        """Folder of a load, relative to the table root."""
+        return f"data/load_no={load_no}"
 
     # -- reading ------------------------------------------------------------------
     def read(self, loads: list[LoadEntry] | None = None) -> DataFrame:
@@ -219,18 +222,19 @@ class HistoryTable:
         loads = self.visible_loads() if loads is None else loads
         if not loads:
             return self.spark.createDataFrame([], self.schema)
-        paths = [self.load_path(e.load_no) for e in loads]
+        paths = sorted({f"{self.root}/{e.folder}" for e in loads})
         return self.spark.read.schema(self.schema).parquet(*paths)
 
     # -- writing ------------------------------------------------------------------
-    def stage(self, rows: DataFrame, load_no: int) -> tuple[int, int | None, int | None]:
+    def stage(self, rows: DataFrame, load_no: int, load_date: datetime) -> LoadEntry:
         """Write one load's rows to its folder; not visible until committed.
 
         Overwrites whatever an interrupted attempt left there.  Returns the row
         count and the lowest and highest surrogate key written, read back from
-        the files (only the key column is scanned).
+        the files (only the key column is scanned), as the entry to commit.
         """
-        path = self.load_path(load_no)
+        folder = self.load_folder(load_no)
+        path = f"{self.root}/{folder}"
         rows.select(*[f.name for f in self.schema.fields]).write.mode("overwrite").parquet(path)
         stats = (
             self.spark.read.schema(self.schema)
@@ -238,18 +242,18 @@ class HistoryTable:
             .agg(F.count(F.lit(1)).alias("n"), F.min(self.schema.fields[0].name), F.max(self.schema.fields[0].name))
             .first()
         )
-        return int(stats[0]), stats[1], stats[2]
+        return LoadEntry(load_no, load_date, int(stats[0]), stats[1], stats[2], folder)
 
-    def commit(self, loaded: list[tuple[int, datetime, int, int | None, int | None]], retired: list[int] = ()) -> None:
+    def commit(self, loaded: list[LoadEntry], retired: list[int] = ()) -> None:
         """Publish staged loads and retire replaced ones in one log append."""
         start = max((r["entry_no"] for r in self.entries()), default=0) + 1
         now = datetime.now().replace(microsecond=0)
         rows = []
         for i, load_no in enumerate(retired):
-            rows.append((start + i, "retired", load_no, None, None, None, None, now))
+            rows.append((start + i, "retired", load_no, None, None, None, None, None, now))
         start += len(rows)
-        for i, (load_no, load_date, n, lo, hi) in enumerate(loaded):
-            rows.append((start + i, "loaded", load_no, load_date, n, lo, hi, now))
+        for i, e in enumerate(loaded):
+            rows.append((start + i, "loaded", e.load_no, e.load_date, e.rows_written, e.first_sk, e.last_sk, e.folder, now))
         self.log.append(rows)
         self._entries = None
 
