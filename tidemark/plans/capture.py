@@ -175,3 +175,26 @@ def backfill(extracts: DataFrame, spec: CaptureSpec, compare: str = "all") -> Da
     else:
         raise ValueError(f"compare must be 'all' or 'latest', not {compare!r}")
     return number_versions(rows, spec, spec.first_sk, load_column="load_date")
+
+
+def capture_exports(
+    spark: SparkSession,
+    root: str,
+    exports: DataFrame,
+    spec: CaptureSpec,
+    export: str = "snapshot_at",
+    compare: str = "all",
+) -> HistoryTable:
+    """Load every export of a source table, in time order, into ``root``.
+
+    ``exports`` holds the source columns of ``spec`` plus the export time.  It is
+    the generic form of the job and person loads, for sources whose exports need
+    no validation.
+    """
+    from tidemark.functions.time import ntz
+    from tidemark.operators.stamp import build_extract
+
+    capture = ChangeCapture(spark, root, spec, compare)
+    times = sorted(r[0] for r in exports.select(export).distinct().collect())
+    capture.replay(times, lambda t: build_extract(exports.filter(F.col(export) == ntz(t)), spec, t))
+    return capture.history
