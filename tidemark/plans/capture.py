@@ -65,7 +65,10 @@ class ChangeCapture:
 
     def create(self, extract: DataFrame) -> bool:
         """Create the empty history: ``sk`` followed by the extract's columns."""
-        schema = number_versions(extract, self.spec, self.spec.first_sk).schema
+        if self.history.exists():
+            schema = self.history.schema
+        else:
+            schema = number_versions(extract, self.spec, self.spec.first_sk).schema
         return self.history.create(
             schema,
             list(self.spec.key),
