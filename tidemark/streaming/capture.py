@@ -114,10 +114,10 @@ class ExportStreamCapture:
 
 
 def export_stream(spark: SparkSession, folder: str, name: str, schema: T.StructType, files_per_batch: int = 1) -> DataFrame:
-    """Read the ``<name>.parquet`` files of ``folder`` as a stream, in file order."""
+    """Read the ``<name>*.parquet`` files of ``folder`` as a stream, oldest file first."""
     return (
         spark.readStream.schema(schema)
-        .option("pathGlobFilter", f"{name}.parquet")
+        .option("pathGlobFilter", f"{name}*.parquet")
         .option("maxFilesPerTrigger", files_per_batch)
         .parquet(folder)
     )
