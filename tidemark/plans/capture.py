@@ -83,6 +83,8 @@ class ChangeCapture:
 
     def _stage(self, extract: DataFrame, base: list[LoadEntry], load_date: datetime, load_no: int, start: int) -> LoadEntry:
         delta = unseen_versions(extract, self.history.read(base), self.spec, self.compare)
+        # The delta feeds both the bucket counts and the numbered rows: compute it once.
+        delta = delta.checkpoint()
         return self.history.stage(number_versions(delta, self.spec, start), load_no, load_date)
 
     def load(self, extract: DataFrame, load_date: datetime) -> DataFrame:
@@ -153,14 +155,15 @@ class ChangeCapture:
         return staged
 
 
-def backfill(extracts: DataFrame, spec: CaptureSpec, compare: str = "all") -> DataFrame:
+def backfill(extracts: DataFrame, spec: CaptureSpec, compare: str = "all", materialize: bool = True) -> DataFrame:
     """The history that loading ``extracts`` export by export would build.
 
     ``extracts`` holds many exports at once, told apart by ``load_date``.  With
     ``compare='all'`` each fingerprint pair is kept at its earliest load; with
     ``'latest'`` a row is kept when it differs from its key's previous row
     (``spec.unique_per_load`` must hold).  Surrogate keys are numbered exactly as
-    the one-by-one loads number them.
+    the one-by-one loads number them.  With ``materialize`` the result is
+    checkpointed, so readers that use it several times compute it once.
     """
     kh, ah = spec.key_hash_column, spec.extract_attr_hash
     if compare == "all":
@@ -177,7 +180,9 @@ def backfill(extracts: DataFrame, spec: CaptureSpec, compare: str = "all") -> Da
         rows = extracts.withColumn("_prev", prev).filter(F.col("_prev").isNull() | (F.col("_prev") != F.col(ah))).drop("_prev")
     else:
         raise ValueError(f"compare must be 'all' or 'latest', not {compare!r}")
-    return number_versions(rows, spec, spec.first_sk, load_column="load_date")
+    # The kept rows feed both the bucket counts and the numbered rows: compute them once.
+    numbered = number_versions(rows.checkpoint(), spec, spec.first_sk, load_column="load_date")
+    return numbered.checkpoint() if materialize else numbered
 
 
 def capture_exports(
