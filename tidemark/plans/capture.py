@@ -109,7 +109,6 @@ class ChangeCapture:
         load_times: Sequence[datetime],
         extract_for: Callable[[datetime], DataFrame],
         max_loads: int | None = None,
-        before_load: Callable[[datetime, int], None] | None = None,
     ) -> HistoryTable:
         """Load every time in ascending order, skipping loads already logged.
 
@@ -123,8 +122,6 @@ class ChangeCapture:
                 continue
             if max_loads is not None and ran >= max_loads:
                 break
-            if before_load is not None:
-                before_load(t, self.history.next_load_no())
             self.load(extract_for(t), t)
             ran += 1
         return self.history

@@ -47,13 +47,24 @@ class JobExports:
     def valid(self) -> DataFrame:
         return valid_rows(self.snapshot, self.rules)
 
+    def rows_of(self, t: datetime) -> DataFrame:
+        """The rows of export ``t``.
+
+        When the exports are read from the archive (partitioned by
+        ``export_date``), the day filter prunes every other day's folder.
+        """
+        rows = self.snapshot.filter(F.col(self.rules.export) == ntz(t))
+        if "export_date" in self.snapshot.columns:
+            rows = rows.filter(F.col("export_date") == F.to_date(ntz(t))).drop("export_date")
+        return rows
+
     def verdicts(self, t: datetime | None = None) -> DataFrame:
-        rows = self.snapshot if t is None else self.snapshot.filter(F.col(self.rules.export) == ntz(t))
+        rows = self.snapshot if t is None else self.rows_of(t)
         return quarantine(rows, self.rules)
 
     def extract(self, t: datetime) -> DataFrame:
         """The extract of export ``t``: its valid rows, stamped and fingerprinted."""
-        return build_extract(self.valid().filter(F.col(self.rules.export) == ntz(t)), self.spec, t)
+        return build_extract(valid_rows(self.rows_of(t), self.rules), self.spec, t)
 
     def extracts(self, times: list[datetime] | None = None) -> DataFrame:
         """Extracts of many exports at once, each stamped with its own time."""
@@ -80,21 +91,26 @@ class JobLoader:
     def history(self) -> HistoryTable:
         return self.capture.history
 
-    def set_aside(self, t: datetime, load_no: int) -> None:
-        """Write export ``t``'s quarantined rows with their verdict."""
-        bad = self.exports.verdicts(t).filter(F.col("verdict") != "valid")
-        bad.write.mode("overwrite").parquet(f"{self.root}/quarantine/load_no={load_no}")
+    def validated_extract(self, t: datetime) -> DataFrame:
+        """Validate export ``t`` once: write its quarantined rows, return its extract.
+
+        The verdicts are checkpointed, so the export is scanned and grouped once
+        for both the quarantine and the load.
+        """
+        verdicts = self.exports.verdicts(t).checkpoint()
+        bad = verdicts.filter(F.col("verdict") != "valid")
+        bad.write.mode("overwrite").parquet(f"{self.root}/quarantine/export={t:%Y%m%dT%H%M%S%f}")
+        valid = verdicts.filter(F.col("verdict") == "valid").drop("repeats", "verdict")
+        return build_extract(valid, self.exports.spec, t)
 
     def load(self, t: datetime) -> DataFrame:
-        self.set_aside(t, self.history.next_load_no())
-        return self.capture.load(self.exports.extract(t), t)
+        return self.capture.load(self.validated_extract(t), t)
 
     def replay(self, times: list[datetime] | None = None, max_loads: int | None = None) -> HistoryTable:
         times = self.exports.times if times is None else times
-        return self.capture.replay(times, self.exports.extract, max_loads, before_load=self.set_aside)
+        return self.capture.replay(times, self.validated_extract, max_loads)
 
     def take_in_late(self, t: datetime) -> HistoryTable:
         loaded = [e.load_date for e in self.history.visible_loads()]
-        self.set_aside(t, self.history.next_load_no())
-        self.capture.rebuild_from(t, sorted(set(loaded) | {t}), self.exports.extract)
+        self.capture.rebuild_from(t, sorted(set(loaded) | {t}), self.validated_extract)
         return self.history
