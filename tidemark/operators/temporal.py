@@ -11,6 +11,8 @@ number of loads.
 
 from __future__ import annotations
 
+import hashlib
+from collections.abc import Iterable
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, Window
@@ -19,6 +21,21 @@ from pyspark.sql import functions as F
 from tidemark.functions.time import ntz
 
 
+def lookup_keys(history: DataFrame, key: str, values: Iterable, key_hash: str | None = None) -> DataFrame:
+    """Rows of a history (or a view of it) for the given key values.
+
+    Repeated and unknown values are harmless.  For an MD5-keyed history, the
+    filter also lists the values' key hashes, so a history clustered by
+    ``key_hash`` skips every row group whose hash range holds none of them.
+    """
+    wanted = sorted({v for v in values if v is not None})
+    cond = F.col(key).isin(wanted)
+    if key_hash is not None:
+        digests = [hashlib.md5(str(v).encode("utf-8")).hexdigest().upper() for v in wanted]
+        cond = cond & F.col(key_hash).isin(digests)
+    return history.filter(cond)
+
+
 def _join_on(left: DataFrame, right: DataFrame, key: str, how: str) -> DataFrame:
     cond = left[key].eqNullSafe(right[f"_r_{key}"])
     return left.join(right, cond, how).drop(f"_r_{key}")

@@ -26,6 +26,7 @@ from tidemark.operators.keys import assign_surrogate_keys
 from tidemark.operators.stamp import build_extract, stamp_load
 from tidemark.operators.temporal import (
     as_of,
+    lookup_keys,
     close_on_removal,
     export_sequence,
     flag_current,
@@ -206,7 +207,7 @@ def job_version_lookup(spark: SparkSession, folder: str, ids: Sequence[int] | No
         top = audit.deepest_keys(_history(spark, folder), "job_id", 5)
         ids = [r["job_id"] for r in top.collect()] + [-1]
         ids = ids + ids[:2]
-    return current.filter(F.col("job_id").isin(list(set(ids))))
+    return lookup_keys(current, "job_id", ids, key_hash="key_hash")
 
 
 def job_state_diff(

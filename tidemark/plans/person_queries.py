@@ -14,7 +14,7 @@ from tidemark.operators import audit
 from tidemark.operators.changes import removals
 from tidemark.operators.dimension import PersonSources, exclusion_set
 from tidemark.operators.stamp import with_hash_texts
-from tidemark.operators.temporal import as_of, flag_current, type2_intervals
+from tidemark.operators.temporal import as_of, flag_current, lookup_keys, type2_intervals
 from tidemark.operators.validate import ExportRules, valid_rows
 from tidemark.plans.person_exports import PersonExports, PersonRefresh
 from tidemark.sources.image import ImageTable
@@ -185,7 +185,7 @@ def person_version_lookup(spark: SparkSession, folder: str, ids: Sequence[int] |
         ids = [r["person_id"] for r in top.collect()] + [-1]
         ids = ids + ids[:2]
     intervals = type2_intervals(history, key="person_id").select(*INTERVAL_COLUMNS)
-    return intervals.filter(F.col("person_id").isin(list(set(ids))))
+    return lookup_keys(intervals, "person_id", ids)
 
 
 def person_rows_per_load(spark: SparkSession, folder: str) -> DataFrame:
