@@ -419,7 +419,7 @@ def approx_version_lifetime_quantiles(
 ) -> DataFrame:
     """Approximate quantiles of closed version lifetimes, in seconds."""
     intervals = type2_intervals(_history(spark, folder)).filter(F.col("terminate_date").isNotNull())
-    life = (F.unix_micros(F.col("terminate_date").cast("timestamp")) - F.unix_micros(F.col("effective_date").cast("timestamp"))) / 1e6
+    life = F.expr("timestampdiff(MICROSECOND, effective_date, terminate_date)") / 1e6
     q = intervals.agg(F.percentile_approx(life, list(quantiles), accuracy).alias("_q"))
     return q.filter(F.col("_q").isNotNull()).select(
         F.posexplode("_q").alias("_i", "lifetime_seconds")

@@ -41,7 +41,7 @@ def refresh_latest_status(spark: SparkSession, folder: str) -> DataFrame:
 
 def load_report(log: DataFrame, group: int, day: datetime | str) -> DataFrame:
     """One group's runs strictly after midnight of ``day``, in run order."""
-    midnight = F.date_trunc("day", ntz(day)).cast("timestamp_ntz")
+    midnight = F.to_date(ntz(day)).cast("timestamp_ntz")
     rows = log.filter((F.col("refresh_group") == group) & (F.col("job_runtime") > midnight))
     return rows.orderBy("job_runtime", "step", "object_name", "refresh_run_id")
 
@@ -64,9 +64,7 @@ def change_volume_forecast(spark: SparkSession, folder: str, spread: float = 3.0
     """
     log = read_table(spark, folder, "refresh_history").dropDuplicates(["refresh_run_id"])
     ok = log.filter((F.col("status") == "SUCCESS") & F.col("finished_at").isNotNull())
-    seconds = (
-        F.unix_micros(F.col("finished_at").cast("timestamp")) - F.unix_micros(F.col("job_runtime").cast("timestamp"))
-    ) / 1e6
+    seconds = F.expr("timestampdiff(MICROSECOND, job_runtime, finished_at)") / 1e6
     runs = ok.select(*OBJECT, "refresh_run_id", "job_runtime", "rows_processed", seconds.alias("run_seconds"))
     medians = runs.groupBy(*OBJECT).agg(
         F.percentile_approx("rows_processed", 0.5).alias("expected_rows"),
