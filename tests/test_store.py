@@ -35,3 +35,16 @@ def test_declared_schema_is_enforced(spark, data_root):
     missing = T.StructType([*JOB_SNAPSHOT_SCHEMA.fields, T.StructField("attr_6", T.StringType())])
     with pytest.raises(SchemaMismatch):
         read_declared(spark, path, missing)
+
+
+def test_failed_publish_leaves_readers_on_the_previous_copy(spark):
+    from pyspark.sql import functions as F
+
+    toggle = ToggleTable(spark, new_run_folder(spark, "test"))
+    toggle.publish(spark.range(4).withColumnRenamed("id", "v"))
+    broken = spark.range(6).select(F.col("id").alias("v"), F.assert_true(F.col("id") < 3).alias("check"))
+    with pytest.raises(Exception):
+        toggle.publish(broken)
+    assert sorted(r.v for r in toggle.read().collect()) == [0, 1, 2, 3]
+    toggle.publish(spark.range(2).withColumnRenamed("id", "v"))
+    assert toggle.read().count() == 2
