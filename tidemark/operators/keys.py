@@ -3,14 +3,15 @@
 Rows are numbered in ``(key_hash, attr_hash)`` order within each load, starting
 at a given value, and each load's numbers follow the previous load's.  The rows
 are never moved to one partition: they are bucketed by a hash prefix (the first
-three hex digits of an MD5, or the top 12 bits of a 64-bit hash), each bucket
+four hex digits of an MD5, or the top 16 bits of a 64-bit hash), each bucket
 counts its rows, a small table of cumulative bucket counts gives every bucket its
 first number, and ``row_number`` runs inside the bucket.  Because the prefix
 preserves the hash order, the result equals a global ``row_number`` over the
 hashes, and the same input always gets the same keys.
 
 The offset table holds one row per (load, bucket), so its size is bounded by
-loads x 4096 and not by the data.
+loads x 65,536 and not by the data; one load is numbered by up to 65,536
+parallel tasks.
 """
 
 from __future__ import annotations
@@ -20,7 +21,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-PREFIX_BITS = 12
+PREFIX_BITS = 16
 
 
 def hash_prefix(c: Column, kind: str) -> Column:

@@ -77,10 +77,10 @@ class ExportStreamCapture:
 
     def process_batch(self, batch: DataFrame, batch_id: int) -> None:
         """Land one micro-batch, then load what became complete."""
-        batch.select(*self.schema.fieldNames()).write.mode("overwrite").parquet(
-            f"{self.landing_path}/batch_id={batch_id}"
-        )
-        touched = sorted(r[0] for r in batch.select(self.export).distinct().collect())
+        path = f"{self.landing_path}/batch_id={batch_id}"
+        batch.select(*self.schema.fieldNames()).write.mode("overwrite").parquet(path)
+        landed = self.spark.read.schema(self.schema).parquet(path)
+        touched = sorted(r[0] for r in landed.select(self.export).distinct().collect())
         self._advance(touched, final=False)
 
     def finish(self) -> None:
