@@ -1,6 +1,7 @@
 import pytest
 from pyspark.sql import types as T
 
+from tidemark.plans.job_exports import JobExports
 from tidemark.sources.image import ImageTable
 from tidemark.sources.store import ToggleTable, new_run_folder
 from tidemark.sources.tables import JOB_SNAPSHOT_SCHEMA, SchemaMismatch, read_declared, read_job_snapshot
@@ -48,3 +49,23 @@ def test_failed_publish_leaves_readers_on_the_previous_copy(spark):
     assert sorted(r.v for r in toggle.read().collect()) == [0, 1, 2, 3]
     toggle.publish(spark.range(2).withColumnRenamed("id", "v"))
     assert toggle.read().count() == 2
+
+
+def test_relanding_an_export_replaces_only_its_day(spark, data_root):
+    from pyspark.sql import functions as F
+
+    from tidemark.plans.job_queries import land_exports
+
+    rows = read_job_snapshot(spark, f"{data_root}/sf0.001").withColumn("export_date", F.to_date("snapshot_at"))
+    out = new_run_folder(spark, "test-archive")
+    land_exports(rows, out)
+    day = rows.agg(F.min("export_date")).first()[0]
+    land_exports(rows.filter(F.col("export_date") == day), out)
+    land_exports(rows.filter(F.col("export_date") == day), out)
+    archive = spark.read.parquet(out)
+    assert archive.count() == rows.count()
+    per_day = {r.export_date: r["count"] for r in archive.groupBy("export_date").count().collect()}
+    assert per_day == {r.export_date: r["count"] for r in rows.groupBy("export_date").count().collect()}
+    exports = JobExports(spark.read.parquet(out))
+    pruned = exports.rows_of(exports.times[0])._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(export_date" in pruned
