@@ -82,7 +82,11 @@ class ChangeCapture:
         return self.spec.first_sk if top is None else top + 1
 
     def _stage(self, extract: DataFrame, base: list[LoadEntry], load_date: datetime, load_no: int, start: int) -> LoadEntry:
-        delta = unseen_versions(extract, self.history.read(base), self.spec, self.compare)
+        if base:
+            delta = unseen_versions(extract, self.history.read(base), self.spec, self.compare)
+        else:
+            # Nothing is stored yet, so every version is unseen.
+            delta = extract if self.spec.unique_per_load else dedupe_pairs(extract, self.spec)
         # The delta feeds both the bucket counts and the numbered rows: compute it once.
         delta = delta.checkpoint()
         return self.history.stage(number_versions(delta, self.spec, start), load_no, load_date)
