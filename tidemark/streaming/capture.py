@@ -23,7 +23,11 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from tidemark.sources.store import HistoryTable
+from tidemark.sources.store import HistoryTable, MetaLog
+
+LANDED_SCHEMA = T.StructType(
+    [T.StructField("batch_id", T.LongType(), False), T.StructField("export_time", T.TimestampNTZType(), False)]
+)
 
 
 class ExportLoads:
@@ -61,6 +65,7 @@ class ExportStreamCapture:
         self.make_loads = make_loads
         self.export = export
         self.lateness = lateness
+        self.landed_exports = MetaLog(spark, f"{self.root}/landed_exports", LANDED_SCHEMA)
 
     @property
     def landing_path(self) -> str:
@@ -73,7 +78,8 @@ class ExportStreamCapture:
             return self.spark.createDataFrame([], self.schema)
 
     def _landed_times(self) -> list[datetime]:
-        return sorted(r[0] for r in self.landed().select(self.export).distinct().collect())
+        """Export times seen so far, from the small per-batch record, not the rows."""
+        return sorted({r["export_time"] for r in self.landed_exports.rows()})
 
     def process_batch(self, batch: DataFrame, batch_id: int) -> None:
         """Land one micro-batch, then load what became complete."""
@@ -81,6 +87,8 @@ class ExportStreamCapture:
         batch.select(*self.schema.fieldNames()).write.mode("overwrite").parquet(path)
         landed = self.spark.read.schema(self.schema).parquet(path)
         touched = sorted(r[0] for r in landed.select(self.export).distinct().collect())
+        known = {(r["batch_id"], r["export_time"]) for r in self.landed_exports.rows()}
+        self.landed_exports.append([(batch_id, t) for t in touched if (batch_id, t) not in known])
         self._advance(touched, final=False)
 
     def finish(self) -> None:
