@@ -9,14 +9,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.operators.audit import shared_fingerprints
-from tidemark.operators.stamp import with_hash_texts
+from tidemark.operators.stamp import build_extract, with_hash_texts
 from tidemark.operators.temporal import as_of
 from tidemark.operators.validate import key_violations
 from tidemark.plans.job_exports import JobExports
 from tidemark.plans.person_exports import PersonExports
 from tidemark.sources.tables import read_table
 from tidemark.spec import JOB_SPEC, PERSON_SPEC
-from tidemark.operators.stamp import build_extract
 
 
 def consistent_snapshot(histories: dict[str, tuple[DataFrame, str]], at: datetime | str) -> dict[str, DataFrame]:

@@ -15,7 +15,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidemark.functions.fingerprint import attr_fingerprint, key_fingerprint
@@ -36,6 +36,8 @@ from tidemark.operators.temporal import (
 from tidemark.operators.validate import constraint_counts, quarantine
 from tidemark.plans.capture import ChangeCapture
 from tidemark.plans.job_exports import JobExports, JobLoader
+from tidemark.plans.layout import cluster_history
+from tidemark.sources.image import ImageTable
 from tidemark.sources.store import new_run_folder
 from tidemark.sources.tables import read_job_snapshot
 from tidemark.spec import JOB_SPEC
@@ -336,9 +338,10 @@ def job_column_change_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def job_change_columns(spark: SparkSession, folder: str) -> DataFrame:
-    """For every later version of a job, the columns that differ from the version before."""
-    from pyspark.sql import Window
+    """For every later version of a job, the columns that differ from the version before.
 
+    The window runs per job over its history rows, at most one per load.
+    """
     history = _history(spark, folder)
     w = Window.partitionBy("job_id").orderBy("load_date")
     prev = history.select(
@@ -463,8 +466,6 @@ def cluster_job_history(spark: SparkSession, folder: str, out: str | None = None
     sorted runs.  The new layout is written beside the old one and published
     with one log switch only when it is complete.
     """
-    from tidemark.plans.layout import cluster_history
-
     out = out or new_run_folder(spark, "job-history")
     loader = JobLoader(spark, out, _exports(spark, folder))
     history = loader.replay()
@@ -477,8 +478,6 @@ def cluster_job_history(spark: SparkSession, folder: str, out: str | None = None
 
 def job_source_upsert(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Merge every valid export into a current image of the job source, in time order."""
-    from tidemark.sources.image import ImageTable
-
     ex = _exports(spark, folder)
     image = ImageTable(spark, out or new_run_folder(spark, "job-image"), key=["job_id"], seen_column="last_seen_at")
     valid = ex.valid()

@@ -19,7 +19,7 @@ from tidemark.operators.validate import ExportRules, valid_rows
 from tidemark.plans.person_exports import PersonExports, PersonRefresh
 from tidemark.sources.image import ImageTable
 from tidemark.sources.store import new_run_folder
-from tidemark.sources.tables import read_person_snapshot, read_table
+from tidemark.sources.tables import read_person_snapshot
 from tidemark.spec import PERSON_COLUMNS, PERSON_SPEC
 
 HISTORY_KEY = PERSON_SPEC.key_hash_column
