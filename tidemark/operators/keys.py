@@ -9,7 +9,8 @@ first number, and ``row_number`` runs inside the bucket.  Because the prefix
 preserves the hash order, the result equals a global ``row_number`` over the
 hashes, and the same input always gets the same keys.
 
-The offset table holds one row per (load, bucket), so its size is bounded by
+The windows without a partition key run over that offset table, never over
+data rows.  The offset table holds one row per (load, bucket), so its size is bounded by
 loads x 65,536 and not by the data; one load is numbered by up to 65,536
 parallel tasks.
 """
@@ -45,8 +46,16 @@ def assign_surrogate_keys(
     numbered one after another in ascending load order; without it the whole
     frame is one load.
     """
-    load = F.col(load_column) if load_column else F.lit(0)
-    d = df.withColumns({"_load": load, "_bucket": hash_prefix(F.col(order[0]), hash_kind)})
+    if load_column is None:
+        d = df.withColumn("_bucket", hash_prefix(F.col(order[0]), hash_kind))
+        counts = d.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_n"))
+        running = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        offsets = counts.select("_bucket", (F.lit(start) + F.sum("_n").over(running) - F.col("_n")).alias("_base"))
+        in_bucket = Window.partitionBy("_bucket").orderBy(*order)
+        numbered = d.join(offsets, "_bucket").withColumn(sk_column, F.col("_base") + F.row_number().over(in_bucket) - 1)
+        return numbered.drop("_bucket", "_base")
+
+    d = df.withColumns({"_load": F.col(load_column), "_bucket": hash_prefix(F.col(order[0]), hash_kind)})
     counts = d.groupBy("_load", "_bucket").agg(F.count(F.lit(1)).alias("_n"))
     totals = counts.groupBy("_load").agg(F.sum("_n").alias("_total"))
     every_load = Window.orderBy("_load").rowsBetween(Window.unboundedPreceding, Window.currentRow)
