@@ -48,23 +48,26 @@ def integrity_violations(history: DataFrame, spec: CaptureSpec, expected_key_has
         F.count_if(any_null).alias("null_required"),
         F.count_if(bad_form).alias("bad_hash_form"),
         F.count_if(~F.col(kh).eqNullSafe(expected_key_hash)).alias("key_hash_mismatch"),
-        F.lit(1).alias("_one"),
+    ).selectExpr(
+        "stack(3, 'null_required', null_required, 'bad_hash_form', bad_hash_form, "
+        "'key_hash_mismatch', key_hash_mismatch) as (rule, violations)"
     )
     dup_sk = (
         history.filter(F.col(sk).isNotNull())
         .groupBy(sk)
         .agg(F.count(F.lit(1)).alias("_n"))
-        .agg(F.count_if(F.col("_n") > 1).alias("duplicate_sk"), F.lit(1).alias("_one"))
+        .agg(F.count_if(F.col("_n") > 1).alias("violations"))
+        .select(F.lit("duplicate_sk").alias("rule"), "violations")
     )
     dup_version = (
         history.groupBy(kh, ah)
         .agg(F.count(F.lit(1)).alias("_n"))
-        .agg(F.count_if(F.col("_n") > 1).alias("duplicate_version"), F.lit(1).alias("_one"))
+        .agg(F.count_if(F.col("_n") > 1).alias("violations"))
+        .select(F.lit("duplicate_version").alias("rule"), "violations")
+    )
+    return dup_sk.unionByName(per_row).unionByName(dup_version).select(
+        "rule", F.col("violations").cast("bigint").alias("violations")
     )
-    wide = per_row.join(dup_sk, "_one").join(dup_version, "_one")
-    rules = ["duplicate_sk", "null_required", "bad_hash_form", "duplicate_version", "key_hash_mismatch"]
-    stack = ", ".join(f"'{r}', cast({r} as bigint)" for r in rules)
-    return wide.selectExpr(f"stack({len(rules)}, {stack}) as (rule, violations)")
 
 
 def hidden_changes(rows: DataFrame, history: DataFrame, key: str, attr_hash: str, columns: Sequence[str], at: str) -> DataFrame:
