@@ -84,3 +84,16 @@ def test_streaming_refresh_status_matches_batch(spark, data_root):
     assert sorted(map(tuple, first.collect())) == expected
     assert sorted(map(tuple, again.collect())) == expected
     assert first.filter(F.col("failed_runs") > 0).count() > 0
+
+
+def test_streaming_person_capture_equals_the_replayed_history(spark, data_root):
+    from tidemark.plans.person_exports import PersonExports
+    from tidemark.streaming.jobs import streaming_person_capture
+
+    folder = f"{data_root}/sf0.001"
+    got = streaming_person_capture(spark, folder)
+    expected = PersonExports.from_folder(spark, folder).history()
+    cols = [c for c in expected.columns if c != "person_change_capture_sk"]
+    assert sorted(map(tuple, got.select(cols).collect()), key=repr) == sorted(
+        map(tuple, expected.select(cols).collect()), key=repr
+    )
