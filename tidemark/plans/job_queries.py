@@ -292,16 +292,21 @@ def job_intervals_with_deletes(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def job_changes_per_load(spark: SparkSession, folder: str) -> DataFrame:
-    """Per export: rows delivered and quarantined, keys new, changed, unchanged, removed."""
+    """Per export: rows delivered and quarantined, keys new, changed, unchanged, removed.
+
+    The exports are validated once; the verdicts give both the quarantine counts
+    and the valid rows.
+    """
     ex = _exports(spark, folder)
     delivered = ex.snapshot.groupBy("snapshot_at").agg(F.count(F.lit(1)).alias("rows_delivered"))
+    verdicts = ex.verdicts().checkpoint()
     quarantined = (
-        ex.verdicts()
-        .filter(F.col("verdict") != "valid")
+        verdicts.filter(F.col("verdict") != "valid")
         .groupBy("snapshot_at")
         .agg(F.sum("repeats").alias("rows_quarantined"))
     )
-    extracts = ex.extracts()
+    valid = verdicts.filter(F.col("verdict") == "valid").drop("repeats", "verdict")
+    extracts = build_extract(valid, JOB_SPEC, F.col("snapshot_at"))
     pair_first = extracts.groupBy("job_id", "attr_hash").agg(F.min("load_date").alias("_pair_first"))
     key_first = extracts.groupBy("job_id").agg(F.min("load_date").alias("_key_first"))
     kinds = (
