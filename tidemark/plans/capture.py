@@ -91,7 +91,9 @@ class ChangeCapture:
             delta = extract if self.spec.unique_per_load else dedupe_pairs(extract, self.spec)
         # The delta feeds both the bucket counts and the numbered rows: compute it once.
         delta = delta.checkpoint()
-        return self.history.stage(number_versions(delta, self.spec, start), load_no, load_date)
+        n = delta.count()
+        known = (n, start, start + n - 1) if n else (0, None, None)
+        return self.history.stage(number_versions(delta, self.spec, start), load_no, load_date, known)
 
     def load(self, extract: DataFrame, load_date: datetime) -> DataFrame:
         """Append the extract's unseen versions as one load; return them.

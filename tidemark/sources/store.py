@@ -226,16 +226,21 @@ class HistoryTable:
         return self.spark.read.schema(self.schema).parquet(*paths)
 
     # -- writing ------------------------------------------------------------------
-    def stage(self, rows: DataFrame, load_no: int, load_date: datetime) -> LoadEntry:
+    def stage(
+        self, rows: DataFrame, load_no: int, load_date: datetime, known: tuple[int, int | None, int | None] | None = None
+    ) -> LoadEntry:
         """Write one load's rows to its folder; not visible until committed.
 
         Overwrites whatever an interrupted attempt left there.  Returns the row
         count and the lowest and highest surrogate key written, read back from
-        the files (only the key column is scanned), as the entry to commit.
+        the files (only the key column is scanned), as the entry to commit;
+        ``known`` gives them when the caller already has them.
         """
         folder = self.load_folder(load_no)
         path = f"{self.root}/{folder}"
         rows.select(*[f.name for f in self.schema.fields]).write.mode("overwrite").parquet(path)
+        if known is not None:
+            return LoadEntry(load_no, load_date, known[0], known[1], known[2], folder)
         stats = (
             self.spark.read.schema(self.schema)
             .parquet(path)
