@@ -15,7 +15,7 @@ what makes two rows "the same version", so it is defined once here:
 
 The separator is not escaped and NULL reads as empty text, so ``('a^b', 'c')``
 and ``('a', 'b^c')`` share a text, as do NULL and ``''``.  That is the intended
-contract of the history format; the audits in ``tidemark.operators.audit`` report
+rule of the history format; the audits in ``tidemark.operators.audit`` report
 when it hides a change.
 
 All expressions are Spark built-ins, so they stay inside whole-stage codegen.
