@@ -33,6 +33,7 @@ class JobExports:
         self.spec = spec
         self.rules = rules
         self._times: list[datetime] | None = None
+        self._extracts: DataFrame | None = None
 
     @classmethod
     def from_folder(cls, spark: SparkSession, folder: str) -> JobExports:
@@ -67,10 +68,16 @@ class JobExports:
         return build_extract(valid_rows(self.rows_of(t), self.rules), self.spec, t)
 
     def extracts(self, times: list[datetime] | None = None) -> DataFrame:
-        """Extracts of many exports at once, each stamped with its own time."""
-        valid = self.valid()
-        if times is not None:
-            valid = valid.filter(F.col(self.rules.export).isin([ntz(t) for t in times]))
+        """Extracts of many exports at once, each stamped with its own time.
+
+        The extracts of all exports are validated once per instance and
+        checkpointed, since reports use them several times.
+        """
+        if times is None:
+            if self._extracts is None:
+                self._extracts = build_extract(self.valid(), self.spec, F.col(self.rules.export)).checkpoint()
+            return self._extracts
+        valid = self.valid().filter(F.col(self.rules.export).isin([ntz(t) for t in times]))
         return build_extract(valid, self.spec, F.col(self.rules.export))
 
     def history(self, times: list[datetime] | None = None, compare: str = "all") -> DataFrame:

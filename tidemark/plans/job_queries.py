@@ -204,9 +204,10 @@ def job_version_lookup(spark: SparkSession, folder: str, ids: Sequence[int] | No
     Without ``ids`` the five jobs with the most versions are looked up, together
     with an id that was never loaded.
     """
-    current = job_current_versions(spark, folder)
+    history = _history(spark, folder)
+    current = flag_current(history)
     if ids is None:
-        top = audit.deepest_keys(_history(spark, folder), "job_id", 5)
+        top = audit.deepest_keys(history, "job_id", 5)
         ids = [r["job_id"] for r in top.collect()] + [-1]
         ids = ids + ids[:2]
     return lookup_keys(current, "job_id", ids, key_hash="key_hash")

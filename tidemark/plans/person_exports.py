@@ -50,6 +50,7 @@ class PersonExports:
         self.spec = spec
         self._times: list[datetime] | None = None
         self._exclusions: DataFrame | None = None
+        self._extracts: DataFrame | None = None
 
     @classmethod
     def from_folder(cls, spark: SparkSession, folder: str) -> PersonExports:
@@ -80,9 +81,15 @@ class PersonExports:
         return build_extract(self.business(t), self.spec, t)
 
     def extracts(self, times: list[datetime] | None = None) -> DataFrame:
-        rows = self.business()
-        if times is not None:
-            rows = rows.filter(F.col("snapshot_at").isin([ntz(t) for t in times]))
+        """Dimension rows of many exports, stamped with their own times.
+
+        For all exports the result is computed once per instance and checkpointed.
+        """
+        if times is None:
+            if self._extracts is None:
+                self._extracts = build_extract(self.business(), self.spec, F.col("snapshot_at")).checkpoint()
+            return self._extracts
+        rows = self.business().filter(F.col("snapshot_at").isin([ntz(t) for t in times]))
         return build_extract(rows, self.spec, F.col("snapshot_at"))
 
     def history(self, times: list[datetime] | None = None) -> DataFrame:
