@@ -68,18 +68,20 @@ class JobExports:
         return build_extract(valid_rows(self.rows_of(t), self.rules), self.spec, t)
 
     def extracts(self, times: list[datetime] | None = None) -> DataFrame:
-        """Extracts of many exports at once, each stamped with its own time.
-
-        The extracts of all exports are validated once per instance and
-        checkpointed, since reports use them several times.
-        """
+        """Extracts of many exports at once, each stamped with its own time."""
         if times is None:
-            if self._extracts is None:
-                self._extracts = build_extract(self.valid(), self.spec, F.col(self.rules.export)).checkpoint()
-            return self._extracts
+            if self._extracts is not None:
+                return self._extracts
+            return build_extract(self.valid(), self.spec, F.col(self.rules.export))
         valid = self.valid().filter(F.col(self.rules.export).isin([ntz(t) for t in times]))
         return build_extract(valid, self.spec, F.col(self.rules.export))
 
+    def keep_extracts(self) -> DataFrame:
+        """Checkpoint the extracts of all exports for jobs that read them more than once."""
+        if self._extracts is None:
+            self._extracts = self.extracts().checkpoint()
+        return self._extracts
+
     def history(self, times: list[datetime] | None = None, compare: str = "all") -> DataFrame:
         """The history loading these exports in time order builds, in one pass."""
         return backfill(self.extracts(times), self.spec, compare)

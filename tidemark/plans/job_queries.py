@@ -382,6 +382,7 @@ def job_rows_per_load(spark: SparkSession, folder: str) -> DataFrame:
 def missed_reverts_report(spark: SparkSession, folder: str) -> DataFrame:
     """Jobs whose source returned to an older version the history did not record."""
     ex = _exports(spark, folder)
+    ex.keep_extracts()
     history = ex.history()
     latest_valid = ex.extracts().groupBy("job_id").agg(
         F.max_by(F.struct("attr_hash", "load_date"), "load_date").alias("_src")
@@ -403,7 +404,7 @@ def missed_reverts_report(spark: SparkSession, folder: str) -> DataFrame:
 def hash_text_ambiguity_audit(spark: SparkSession, folder: str) -> DataFrame:
     """Valid rows whose fingerprint is stored with different values."""
     ex = _exports(spark, folder)
-    rows = ex.extracts().withColumnRenamed("load_date", "snapshot_at")
+    rows = ex.keep_extracts().withColumnRenamed("load_date", "snapshot_at")
     return audit.hidden_changes(rows, ex.history(), "job_id", "attr_hash", ATTRIBUTES, "snapshot_at")
 
 

@@ -81,17 +81,20 @@ class PersonExports:
         return build_extract(self.business(t), self.spec, t)
 
     def extracts(self, times: list[datetime] | None = None) -> DataFrame:
-        """Dimension rows of many exports, stamped with their own times.
-
-        For all exports the result is computed once per instance and checkpointed.
-        """
+        """Dimension rows of many exports, stamped with their own times."""
         if times is None:
-            if self._extracts is None:
-                self._extracts = build_extract(self.business(), self.spec, F.col("snapshot_at")).checkpoint()
-            return self._extracts
+            if self._extracts is not None:
+                return self._extracts
+            return build_extract(self.business(), self.spec, F.col("snapshot_at"))
         rows = self.business().filter(F.col("snapshot_at").isin([ntz(t) for t in times]))
         return build_extract(rows, self.spec, F.col("snapshot_at"))
 
+    def keep_extracts(self) -> DataFrame:
+        """Checkpoint the dimension rows of all exports for jobs that read them more than once."""
+        if self._extracts is None:
+            self._extracts = self.extracts().checkpoint()
+        return self._extracts
+
     def history(self, times: list[datetime] | None = None) -> DataFrame:
         """The history the daily refreshes build, computed in one pass."""
         return backfill(self.extracts(times), self.spec)

@@ -203,7 +203,7 @@ def do_not_rehire_current(spark: SparkSession, folder: str) -> DataFrame:
 def person_changes_per_load(spark: SparkSession, folder: str) -> DataFrame:
     """Per export: extract rows and people new, changed, unchanged and removed."""
     ex = _exports(spark, folder)
-    extracts = ex.extracts()
+    extracts = ex.keep_extracts()
     rows = extracts.groupBy(F.col("load_date").alias("snapshot_at")).agg(F.count(F.lit(1)).alias("extract_rows"))
     pair_first = extracts.groupBy("person_id", "attribute_hash").agg(F.min("load_date").alias("_pair_first"))
     person_first = extracts.groupBy("person_id").agg(F.min("load_date").alias("_person_first"))
