@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidemark.sources.store import new_run_folder
+
 #: A word is a run of anything but ASCII white space.
 WORD = r"[^\x20\x09-\x0D]+"
 
@@ -29,3 +31,20 @@ def splittable(aggregated: DataFrame) -> DataFrame:
     the partitions of hot keys, which it cannot do under an aggregate.
     """
     return aggregated.hint("rebalance")
+
+
+class Stored:
+    """Tables that one run writes to the shared folder and reads again.
+
+    That cuts the plan completely, also what Spark derives from it, which
+    a loop would otherwise pile up on the driver, and gives later joins the real sizes.
+    """
+
+    def __init__(self, spark: SparkSession, name: str):
+        self.spark, self.folder, self.tables = spark, new_run_folder(spark, name), 0
+
+    def __call__(self, table: DataFrame) -> DataFrame:
+        self.tables += 1
+        path = f"{self.folder}/{self.tables}"
+        table.write.parquet(path)
+        return self.spark.read.schema(table.schema).parquet(path)

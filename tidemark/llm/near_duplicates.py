@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.llm.bag_minhash import bag, counted, shingles, signatures, similarity
-from tidemark.llm.columns import fingerprint, splittable, text_or_empty
+from tidemark.llm.columns import Stored, fingerprint, splittable, text_or_empty
 from tidemark.llm.word_hashes import WordHasher, mix, row_slices
 
 BANDS, ROWS = 24, 5
@@ -79,18 +79,18 @@ def _compared(least: float):
     return run
 
 
-def merge_labels(links: DataFrame) -> DataFrame:
+def merge_labels(links: DataFrame, stored: Stored) -> DataFrame:
     """``node`` and ``label`` for every end of ``links`` (left, right): the smallest node it is connected with."""
     links = links.filter("left <> right").distinct()
-    edges = links.union(links.select("right", "left")).toDF("node", "other").distinct().checkpoint()
-    labels = edges.groupBy("node").agg(F.least("node", F.min("other")).alias("label")).checkpoint()
+    edges = stored(links.union(links.select("right", "left")).toDF("node", "other").distinct())
+    labels = stored(edges.groupBy("node").agg(F.least("node", F.min("other")).alias("label")))
     while True:
         named = splittable(labels).select(F.col("node").alias("other"), F.col("label").alias("theirs"))
         around = edges.join(named, "other").groupBy("node").agg(F.min("theirs").alias("theirs"))
         lower = labels.join(around, "node").select("node", F.least("label", "theirs").alias("label"), F.col("label").alias("old"))
         # follow the label's own label, which halves the way in chains
         further = splittable(labels).select(F.col("node").alias("_node"), F.col("label").alias("next"))
-        moved = lower.join(further, F.col("label") == F.col("_node"), "left").select("node", F.least("label", "next").alias("label"), "old").checkpoint()
+        moved = stored(lower.join(further, F.col("label") == F.col("_node"), "left").select("node", F.least("label", "next").alias("label"), "old"))
         labels = moved.select("node", "label")
         if moved.filter("label <> old").isEmpty():
             return labels
@@ -122,46 +122,47 @@ def near_duplicate_groups(docs: DataFrame, doc: str = "doc_id", text: str = "tex
     Words are compared without regard to ASCII case.  Null and empty texts are equal to each
     other.  A text shorter than ``width`` words is one shingle.
     """
+    stored = Stored(docs.sparkSession, "near-duplicates")
     body = text_or_empty(text)
     rows = docs.select(F.col(doc).alias("doc"), fingerprint(body).alias("node"), body.alias("text"))
-    first = rows.groupBy("node").agg(F.min("doc").alias("doc"), F.count("*").alias("copies")).checkpoint()
+    first = stored(rows.groupBy("node").agg(F.min("doc").alias("doc"), F.count("*").alias("copies")))
 
     banded = rows.select("node", "text").mapInArrow(_banded(width), f"node {_NODE}, signature binary, bands array<bigint>")
-    nodes = banded.groupBy("node").agg(F.first("signature").alias("sign"), F.first("bands").alias("bands")).checkpoint()
+    nodes = stored(banded.groupBy("node").agg(F.first("signature").alias("sign"), F.first("bands").alias("bands")))
     spread = nodes.select("node", F.explode("bands").alias("key"))
     sizes = spread.groupBy("key").agg(F.count("*").alias("size")).filter("size > 1")
     placed = spread.join(splittable(sizes), "key")
     central = placed.groupBy("node").agg(F.sum("size").alias("weight"))
-    members = placed.select("key", "node").join(central, "node").select("key", "node", "weight", F.col("node").alias("label"), F.lit(True).alias("open")).checkpoint()
+    members = stored(placed.select("key", "node").join(central, "node").select("key", "node", "weight", F.col("node").alias("label"), F.lit(True).alias("open")))
 
     wanted = members.select("node").distinct()
-    signs = nodes.select("node", "sign").join(wanted, "node", "left_semi").checkpoint()
+    signs = stored(nodes.select("node", "sign").join(wanted, "node", "left_semi"))
     one = wanted.join(first, "node").select(F.col("node").alias("_node"), F.col("doc").alias("_doc"))
     texts = rows.join(one, (F.col("node") == F.col("_node")) & F.col("doc").eqNullSafe(F.col("_doc")), "left_semi")
-    bags = texts.select("node", "text").mapInArrow(_bags(width), f"node {_NODE}, bag binary").groupBy("node").agg(F.first("bag").alias("bag")).checkpoint()
+    bags = stored(texts.select("node", "text").mapInArrow(_bags(width), f"node {_NODE}, bag binary").groupBy("node").agg(F.first("bag").alias("bag")))
 
     groups = None
     while True:
         lead = F.max_by(F.struct("node", "label"), F.struct("weight", "node"))
         leads = members.filter("open").groupBy("key").agg(lead.alias("lead")).select("key", F.col("lead.node").alias("left"), F.col("lead.label").alias("lead_label"))
-        met = members.join(splittable(leads), "key").filter(F.col("node") != F.col("left")).checkpoint()
+        met = stored(members.join(splittable(leads), "key").filter(F.col("node") != F.col("left")))
         pairs = met.filter("label <> lead_label").select("left", F.col("node").alias("right")).distinct()
-        links = _similar(pairs, signs, bags, least).checkpoint()
+        links = stored(_similar(pairs, signs, bags, least))
         if links.isEmpty():
             break
         groups = links if groups is None else groups.union(links)
-        labels = merge_labels(groups).checkpoint()
+        labels = merge_labels(groups, stored)
         named = labels.select("node", F.col("label").alias("new"))
         leading = labels.select(F.col("node").alias("left"), F.col("label").alias("new_lead"))
         renamed = met.join(splittable(named), "node", "left").join(splittable(leading), "left", "left").select(
             "key", "node", "weight", "open", F.coalesce("new", "node").alias("label"), F.coalesce("new_lead", "left").alias("lead_label")
         )
-        members = renamed.select("key", "node", "weight", "label", (F.col("open") & (F.col("label") != F.col("lead_label"))).alias("open")).checkpoint()
+        members = stored(renamed.select("key", "node", "weight", "label", (F.col("open") & (F.col("label") != F.col("lead_label"))).alias("open")))
 
     if groups is None:
         grouped = first.select("node", F.col("doc").alias("group_id"))
     else:
-        ids = first.join(labels, "node", "left").select("node", "doc", F.coalesce("label", "node").alias("label")).checkpoint()
+        ids = stored(first.join(labels, "node", "left").select("node", "doc", F.coalesce("label", "node").alias("label")))
         lowest = ids.groupBy("label").agg(F.min("doc").alias("group_id"))
         grouped = ids.join(splittable(lowest), "label").select("node", "group_id")
     return rows.select("doc", "node").join(splittable(grouped), "node").select(F.col("doc").alias(doc), "group_id", F.col("node").alias("text_key"))
