@@ -48,13 +48,25 @@ def timestamp_text(c: Column) -> Column:
     return F.date_format(c, TIMESTAMP_TEXT_FORMAT)
 
 
+def zoneless_timestamp_text(c: Column) -> Column:
+    """The same text of a timestamp without zone, whatever the session's time zone.
+
+    Formatting would pass through that zone and move times that it skips in spring.
+    """
+    text = c.cast("timestamp_ntz").cast("string")
+    month = F.date_format(F.make_date(F.lit(2000), F.month(c.cast("date")), F.lit(1)), "MMM")
+    return F.concat(F.substring_index(text, "-", 1), F.lit("-"), month, F.lit("-"), F.regexp_extract(text, r"-(\d\d) ", 1), F.lit("-"), F.regexp_extract(text, r" (\d\d:\d\d:\d\d)", 1))
+
+
 def value_text(c: Column, data_type: T.DataType) -> Column:
     """Text of one value for hashing; NULL stays NULL."""
     if isinstance(data_type, _INTEGRAL):
         return c.cast("string")
     if isinstance(data_type, T.DecimalType):
         return number_text(c)
-    if isinstance(data_type, (T.TimestampType, T.TimestampNTZType, T.DateType)):
+    if isinstance(data_type, (T.TimestampNTZType, T.DateType)):
+        return zoneless_timestamp_text(c)
+    if isinstance(data_type, T.TimestampType):
         return timestamp_text(c)
     if isinstance(data_type, T.BinaryType):
         return F.hex(c)

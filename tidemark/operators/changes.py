@@ -76,7 +76,7 @@ def removals(presence: DataFrame, key: str, export: str) -> DataFrame:
     seq = export_sequence(presence, export)
     seen = presence.select(key, export).distinct().join(seq, export)
     nxt = seen.select(F.col(key).alias("_k"), (F.col("seq") - 1).alias("_prev_seq"))
-    gone = seen.join(nxt, (seen[key] == nxt["_k"]) & (seen["seq"] == nxt["_prev_seq"]), "left_anti")
+    gone = seen.join(nxt, seen[key].eqNullSafe(nxt["_k"]) & (seen["seq"] == nxt["_prev_seq"]), "left_anti")
     following = seq.select(F.col(export).alias("removed_at"), (F.col("seq") - 1).alias("_seq"))
     return gone.join(following, gone["seq"] == following["_seq"]).select(
         key, F.col(export).alias("last_seen_at"), "removed_at"

@@ -50,7 +50,8 @@ def quarantine(snapshot: DataFrame, rules: ExportRules) -> DataFrame:
     cols = snapshot.columns
     distinct = snapshot.groupBy(*cols).agg(F.count(F.lit(1)).alias("repeats"))
     per_key = distinct.groupBy(rules.export, rules.key).agg(F.count(F.lit(1)).alias("_distinct_rows"))
-    joined = distinct.join(per_key, [rules.export, rules.key], "inner")
+    named = per_key.select(F.col(rules.export).alias("_export"), F.col(rules.key).alias("_key"), "_distinct_rows")
+    joined = distinct.join(named, F.col(rules.export).eqNullSafe(F.col("_export")) & F.col(rules.key).eqNullSafe(F.col("_key")))
     return joined.select(*cols, "repeats", _verdict(rules, "_distinct_rows").alias("verdict"))
 
 

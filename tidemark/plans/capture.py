@@ -95,6 +95,12 @@ class ChangeCapture:
         known = (n, start, start + n - 1) if n else (0, None, None)
         return self.history.stage(number_versions(delta, self.spec, start), load_no, load_date, known)
 
+    def check_time(self, load_date: datetime) -> None:
+        """Refuse a load time before the latest load, unless it was loaded already."""
+        times = [e.load_date for e in self.history.visible_loads()]
+        if times and load_date < times[-1] and load_date not in times:
+            raise LateLoad(f"load {load_date} is older than the latest load {times[-1]}")
+
     def load(self, extract: DataFrame, load_date: datetime) -> DataFrame:
         """Append the extract's unseen versions as one load; return them.
 
@@ -106,8 +112,7 @@ class ChangeCapture:
         done = [e for e in visible if e.load_date == load_date]
         if done:
             return self.spark.createDataFrame([], self.history.schema)
-        if visible and load_date < visible[-1].load_date:
-            raise LateLoad(f"load {load_date} is older than the latest load {visible[-1].load_date}")
+        self.check_time(load_date)
         entry = self._stage(extract, visible, load_date, self.history.next_load_no(), self.next_start())
         self.history.commit([entry])
         return self.history.read([entry])

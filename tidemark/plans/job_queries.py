@@ -443,10 +443,10 @@ def approx_version_lifetime_quantiles(
 
 
 def archive_job_exports(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
-    """Land every export as delivered, one partition per export date.
+    """Land every export as delivered, one partition per export date and export.
 
     The write overwrites only the partitions it contains, so landing an export
-    again replaces its day and leaves the other days alone.
+    again replaces it and leaves the other exports alone, also those of its day.
     """
     rows = read_job_snapshot(spark, folder).withColumn("export_date", F.to_date("snapshot_at"))
     out = out or new_run_folder(spark, "job-archive")
@@ -455,12 +455,17 @@ def archive_job_exports(spark: SparkSession, folder: str, out: str | None = None
 
 
 def land_exports(rows: DataFrame, path: str) -> None:
-    """Write rows partitioned by ``export_date``, replacing only those days."""
+    """Write rows partitioned by ``export_date`` and export time, replacing only those exports.
+
+    Small exports get one file, large ones are split.
+    """
+    exported = F.regexp_replace(F.col("snapshot_at").cast("string"), "[^0-9]", "-")
     (
-        rows.repartition("export_date")
+        rows.withColumn("exported_at", exported)
+        .hint("rebalance", "export_date", "exported_at")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("export_date")
+        .partitionBy("export_date", "exported_at")
         .parquet(path)
     )
 

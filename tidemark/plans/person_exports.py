@@ -133,14 +133,16 @@ class PersonRefresh:
         """Extract export ``t`` into the idle copy, switch to it, then capture.
 
         The capture reads the published copy, so the joins run once, and it
-        runs only when the extract succeeded.  Returns the appended rows.
+        runs only when the extract succeeded.  An export older than the latest
+        captured one is refused before readers are switched.  Returns the appended rows.
         """
         started = datetime.now()
         try:
+            self.capture.check_time(t)
             self.published.publish(self.exports.extract(t))
             rows = self.published.read().count()
         except Exception as exc:
-            self._log(1, EXTRACT_OBJECT, started, "FAILED", None, str(exc)[:4000])
+            self._log(1, EXTRACT_OBJECT, started, "FAILED", None, str(exc))
             raise
         self._log(1, EXTRACT_OBJECT, started, "SUCCESS", rows)
         started = datetime.now()
@@ -148,7 +150,7 @@ class PersonRefresh:
             appended = self.capture.load(self.published.read(), t)
             written = appended.count()
         except Exception as exc:
-            self._log(2, CAPTURE_OBJECT, started, "FAILED", None, str(exc)[:4000])
+            self._log(2, CAPTURE_OBJECT, started, "FAILED", None, str(exc))
             raise
         self._log(2, CAPTURE_OBJECT, started, "SUCCESS", written)
         return appended

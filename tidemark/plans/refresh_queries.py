@@ -54,6 +54,13 @@ def refresh_load_report(spark: SparkSession, folder: str, group: int = 30, day:
     return load_report(log, group, day)
 
 
+def _of_object(runs: DataFrame, figures: DataFrame) -> DataFrame:
+    """Join an object's figures to its runs, also where part of its name is NULL."""
+    named = figures.withColumnsRenamed({c: f"_{c}" for c in OBJECT})
+    same = [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in OBJECT]
+    return runs.join(named, same).drop(*[f"_{c}" for c in OBJECT])
+
+
 def change_volume_forecast(spark: SparkSession, folder: str, spread: float = 3.0) -> DataFrame:
     """Each successful run against its object's usual volume and run time.
 
@@ -71,12 +78,12 @@ def change_volume_forecast(spark: SparkSession, folder: str, spread: float = 3.0
         F.percentile_approx("run_seconds", 0.5).alias("expected_seconds"),
         F.count(F.lit(1)).alias("runs_seen"),
     )
-    dev = runs.join(medians, OBJECT, "inner")
+    dev = _of_object(runs, medians)
     spreads = dev.groupBy(*OBJECT).agg(
         F.percentile_approx(F.abs(F.col("rows_processed") - F.col("expected_rows")), 0.5).alias("rows_mad"),
         F.percentile_approx(F.abs(F.col("run_seconds") - F.col("expected_seconds")), 0.5).alias("seconds_mad"),
     )
-    out = dev.join(spreads, OBJECT, "inner")
+    out = _of_object(dev, spreads)
     rows_limit = F.greatest(F.col("rows_mad") * spread, F.lit(1.0))
     secs_limit = F.greatest(F.col("seconds_mad") * spread, F.lit(1.0))
     return out.select(

@@ -5,12 +5,12 @@ from __future__ import annotations
 import dataclasses
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tidemark.operators.dimension import PersonSources
 from tidemark.plans.job_exports import JobExports, JobLoader
 from tidemark.plans.person_exports import REFRESH_LOG_SCHEMA, PersonExports, PersonRefresh
+from tidemark.plans.refresh_queries import latest_status
 from tidemark.sources.store import HistoryTable, ToggleTable, new_run_folder
 from tidemark.sources.tables import JOB_SNAPSHOT_SCHEMA, PERSON_SNAPSHOT_SCHEMA
 from tidemark.streaming.capture import ExportLoads, ExportStreamCapture, export_stream
@@ -81,46 +81,23 @@ STATUS_SCHEMA = T.StructType(
 )
 
 
-def streaming_latest_status(log: DataFrame, max_disorder: str) -> DataFrame:
-    """Latest run and failed-run count per object, over a streaming log.
-
-    Copies of a run are dropped within the watermark (``max_disorder`` bounds how
-    late a row may arrive); the latest run is chosen by ``(job_runtime,
-    refresh_run_id)``, so an older run arriving late never replaces a newer one.
-    """
-    timed = log.withColumn("_event_time", F.col("job_runtime").cast("timestamp"))
-    runs = timed.withWatermark("_event_time", max_disorder).dropDuplicatesWithinWatermark(["refresh_run_id"])
-    run = F.struct("job_runtime", "refresh_run_id", "status", "rows_processed")
-    return runs.groupBy("refresh_group", "object_name", "source_name").agg(
-        F.max_by(run, F.struct("job_runtime", "refresh_run_id")).alias("_last"),
-        F.count_if(F.col("status") == "FAILED").alias("failed_runs"),
-    ).select(
-        "refresh_group",
-        "object_name",
-        "source_name",
-        F.col("_last.refresh_run_id").alias("refresh_run_id"),
-        F.col("_last.job_runtime").alias("job_runtime"),
-        F.col("_last.status").alias("status"),
-        F.col("_last.rows_processed").alias("rows_processed"),
-        F.col("failed_runs").cast("bigint"),
-    )
-
-
-def streaming_refresh_status(
-    spark: SparkSession, folder: str, out: str | None = None, max_disorder: str = "2 days"
-) -> DataFrame:
+def streaming_refresh_status(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Keep the latest status per refreshed object from the refresh log as a stream.
 
-    The aggregation state lives in the checkpoint, so a restart continues from
-    it; each batch publishes the complete status table into the idle copy.
+    Every batch is landed under its own number, so a repeated batch replaces itself, and the
+    status is computed from all landed runs.  A run counts however late its row arrives.
     """
     root = out or new_run_folder(spark, "refresh-status")
     result = ToggleTable(spark, f"{root}/status", STATUS_SCHEMA)
-    log = export_stream(spark, folder, "refresh_history", REFRESH_LOG_SCHEMA)
+
+    def land(batch: DataFrame, number: int) -> None:
+        batch.write.mode("overwrite").parquet(f"{root}/runs/batch={number}")
+        landed = batch.sparkSession.read.schema(REFRESH_LOG_SCHEMA).parquet(f"{root}/runs")
+        result.publish(latest_status(landed.select(REFRESH_LOG_SCHEMA.names)))
+
     query = (
-        streaming_latest_status(log, max_disorder)
-        .writeStream.outputMode("complete")
-        .foreachBatch(lambda df, _: result.publish(df))
+        export_stream(spark, folder, "refresh_history", REFRESH_LOG_SCHEMA)
+        .writeStream.foreachBatch(land)
         .option("checkpointLocation", f"{root}/checkpoint")
         .trigger(availableNow=True)
         .start()
