@@ -35,7 +35,7 @@ def test_restart_inside_a_load_discards_partial_output(spark, data_root):
     ex = JobExports.from_folder(spark, f"{data_root}/sf0.001")
     root = new_run_folder(spark, "test")
     first = JobLoader(spark, root, ex)
-    first.replay(max_loads=2)
+    first.replay(ex.times[:2])
     t = ex.times[2]
     delta = unseen_versions(ex.extract(t), first.history.read(), ex.spec)
     first.history.stage(number_versions(delta, ex.spec, 5), first.history.next_load_no(), t)

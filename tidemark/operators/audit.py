@@ -70,6 +70,31 @@ def integrity_violations(history: DataFrame, spec: CaptureSpec, expected_key_has
     )
 
 
+def stored_history_violations(history: DataFrame, spec: CaptureSpec, key: str) -> DataFrame:
+    """What is wrong with a stored history whose key fingerprints cannot be recomputed.
+
+    One row per rule, always all rules.  Repeats of a whole row count for surrogate keys and
+    missing values only.
+    """
+    sk, kh, ah = spec.sk_column, spec.key_hash_column, spec.attr_hash_column
+    missing = F.greatest(*[F.col(c).isNull() for c in (sk, "load_date", "source_name", kh, ah)])
+    nulls = history.agg(F.count_if(missing).alias("violations")).select(F.lit("null_required").alias("rule"), "violations")
+
+    def several(rule: str, rows: DataFrame, group: list[str]) -> DataFrame:
+        """Groups with more than one of the rows."""
+        per_group = rows.groupBy(*group).agg(F.count(F.lit(1)).alias("_n"))
+        return per_group.agg(F.count_if(F.col("_n") > 1).alias("violations")).select(F.lit(rule).alias("rule"), "violations")
+
+    distinct = lambda *columns: history.select(*columns).dropna().distinct()
+    return (
+        nulls.unionByName(several("duplicate_sk", history.select(sk).dropna(), [sk]))
+        .unionByName(several("duplicate_version", distinct(kh, ah, "load_date"), [kh, ah]))
+        .unionByName(several("split_key", distinct(key, kh), [key]))
+        .unionByName(several("shared_key", distinct(key, kh), [kh]))
+        .select("rule", F.col("violations").cast("bigint").alias("violations"))
+    )
+
+
 def hidden_changes(rows: DataFrame, history: DataFrame, key: str, attr_hash: str, columns: Sequence[str], at: str) -> DataFrame:
     """Source rows whose fingerprint is stored with other values.
 

@@ -54,17 +54,12 @@ def exclusion_set(s: PersonSources) -> DataFrame:
     Output: distinct ``(candidate_id, track_res_over_suppliers, fed_id,
     fed_id_type_fk)``.
 
-    The listing is applied first as a semi join on the candidate, which cuts the
-    largest table (assignments, skewed towards one firm) down to listed
-    candidates before it meets the firm tables; repeated rows are collapsed by
-    ``distinct`` before each join.
+    The listing is applied first, which cuts the largest table (assignments,
+    skewed towards one firm) down to listed candidates before it meets the firm
+    tables; repeated rows are collapsed by ``distinct`` before each join.
     """
     listed = s.ineligible.select("candidate_fk", "enterprise_fk").distinct()
-    placements = (
-        s.assignments.select("candidate_fk", F.col("owning_buyer_firm_fk").alias("firm_id"))
-        .join(listed.select("candidate_fk").distinct(), "candidate_fk", "left_semi")
-        .distinct()
-    )
+    placements = s.assignments.select("candidate_fk", F.col("owning_buyer_firm_fk").alias("firm_id")).distinct()
     firm_enterprise = (
         s.roles.select("firm_id", "business_org_fk")
         .join(
@@ -75,9 +70,11 @@ def exclusion_set(s: PersonSources) -> DataFrame:
         .distinct()
         .join(s.firms.select("firm_id", "track_res_over_suppliers"), "firm_id")
     )
+    # candidate first, then firm and enterprise together: a firm with very many
+    # placements and enterprises never pairs all of one with all of the other
     matched = (
-        placements.join(firm_enterprise, "firm_id")
-        .join(listed, ["candidate_fk", "enterprise_fk"])
+        placements.join(listed, "candidate_fk")
+        .join(firm_enterprise, ["firm_id", "enterprise_fk"])
         .select("candidate_fk", "track_res_over_suppliers")
         .distinct()
     )
@@ -121,11 +118,10 @@ def enrich_people(people: DataFrame, s: PersonSources, exclusions: DataFrame | N
         F.col("fed_id_type_fk").alias("_c_fed_type"),
     )
     p = people
-    joined = (
-        p.join(u, p["person_id"] == u["_u_person"], "left")
-        .join(c, p["person_id"] == c["_c_person"], "left")
-        .join(x, F.col("candidate_id") == F.col("_x_cand"), "left")
-    )
+    # exclusions meet the candidates, not the people: most people have no candidate record
+    # and would all share one missing key
+    excluded = c.join(x, F.col("candidate_id") == F.col("_x_cand"), "left")
+    joined = p.join(u, p["person_id"] == u["_u_person"], "left").join(excluded, p["person_id"] == F.col("_c_person"), "left")
     flag = rehire_flag(
         F.col("_x_track"), F.col("_c_fed_id"), F.col("_c_fed_type"), F.col("_x_fed_id"), F.col("_x_fed_type"),
         F.col("_x_cand").isNotNull(),

@@ -117,26 +117,15 @@ class ChangeCapture:
         self.history.commit([entry])
         return self.history.read([entry])
 
-    def replay(
-        self,
-        load_times: Sequence[datetime],
-        extract_for: Callable[[datetime], DataFrame],
-        max_loads: int | None = None,
-    ) -> HistoryTable:
+    def replay(self, load_times: Sequence[datetime], extract_for: Callable[[datetime], DataFrame]) -> HistoryTable:
         """Load every time in ascending order, skipping loads already logged.
 
-        A restart resumes after the last logged load; ``max_loads`` bounds the
-        number of loads run by this call.
+        A restart resumes after the last logged load.
         """
         done = {e.load_date for e in self.history.visible_loads()}
-        ran = 0
         for t in sorted(load_times):
-            if t in done:
-                continue
-            if max_loads is not None and ran >= max_loads:
-                break
-            self.load(extract_for(t), t)
-            ran += 1
+            if t not in done:
+                self.load(extract_for(t), t)
         return self.history
 
     def rebuild_from(self, t: datetime, load_times: Sequence[datetime], extract_for: Callable[[datetime], DataFrame]) -> list[LoadEntry]:

@@ -113,11 +113,15 @@ class JobLoader:
         return build_extract(valid, self.exports.spec, t)
 
     def load(self, t: datetime) -> DataFrame:
+        """Load export ``t`` and return the appended rows; a loaded one is not read again."""
+        if any(e.load_date == t for e in self.history.visible_loads()):
+            return self.spark.createDataFrame([], self.history.schema)
+        self.capture.check_time(t)
         return self.capture.load(self.validated_extract(t), t)
 
-    def replay(self, times: list[datetime] | None = None, max_loads: int | None = None) -> HistoryTable:
+    def replay(self, times: list[datetime] | None = None) -> HistoryTable:
         times = self.exports.times if times is None else times
-        return self.capture.replay(times, self.validated_extract, max_loads)
+        return self.capture.replay(times, self.validated_extract)
 
     def take_in_late(self, t: datetime) -> HistoryTable:
         loaded = [e.load_date for e in self.history.visible_loads()]

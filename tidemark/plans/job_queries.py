@@ -36,9 +36,9 @@ from tidemark.operators.temporal import (
 from tidemark.operators.validate import constraint_counts, quarantine
 from tidemark.plans.capture import ChangeCapture
 from tidemark.plans.job_exports import JobExports, JobLoader
-from tidemark.plans.layout import cluster_history
+from tidemark.plans.layout import cluster_history, compact_history
 from tidemark.sources.image import ImageTable
-from tidemark.sources.store import new_run_folder
+from tidemark.sources.store import HistoryTable, new_run_folder
 from tidemark.sources.tables import read_job_snapshot
 from tidemark.spec import JOB_SPEC
 
@@ -175,20 +175,21 @@ def revert_aware_job_capture(spark: SparkSession, folder: str) -> DataFrame:
 # -- temporal reads ------------------------------------------------------------------------
 
 
-def _history(spark: SparkSession, folder: str) -> DataFrame:
-    return _exports(spark, folder).history()
+def _history(spark: SparkSession, folder: str, stored: str | None = None) -> DataFrame:
+    """The history that loads wrote to the folder ``stored``, or one built from all exports."""
+    return HistoryTable(spark, stored).read() if stored else _exports(spark, folder).history()
 
 
-def job_current_versions(spark: SparkSession, folder: str) -> DataFrame:
+def job_current_versions(spark: SparkSession, folder: str, stored: str | None = None) -> DataFrame:
     """Every stored job version with its current-version flag."""
-    return flag_current(_history(spark, folder))
+    return flag_current(_history(spark, folder, stored))
 
 
 def job_state_as_of(spark: SparkSession, folder: str, at: datetime | str | None = None) -> DataFrame:
     """Job versions current at ``at`` (default: the middle export time)."""
     ex = _exports(spark, folder)
     at = _pick(ex.times, at, len(ex.times) // 2)
-    return as_of(ex.history(), at)
+    return as_of(ex.history([t for t in ex.times if t <= at]), at)
 
 
 def job_type2_intervals(spark: SparkSession, folder: str) -> DataFrame:
@@ -198,19 +199,21 @@ def job_type2_intervals(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def job_version_lookup(spark: SparkSession, folder: str, ids: Sequence[int] | None = None) -> DataFrame:
+def job_version_lookup(
+    spark: SparkSession, folder: str, ids: Sequence[int] | None = None, stored: str | None = None
+) -> DataFrame:
     """All stored versions of the given jobs with their current flag.
 
     Without ``ids`` the five jobs with the most versions are looked up, together
-    with an id that was never loaded.
+    with an id that was never loaded.  The keys are picked before the flag is worked out,
+    so a clustered history is read only where they are.
     """
-    history = _history(spark, folder)
-    current = flag_current(history)
+    history = _history(spark, folder, stored)
     if ids is None:
         top = audit.deepest_keys(history, "job_id", 5)
         ids = [r["job_id"] for r in top.collect()] + [-1]
         ids = ids + ids[:2]
-    return lookup_keys(current, "job_id", ids, key_hash="key_hash")
+    return flag_current(lookup_keys(history, "job_id", ids, key_hash="key_hash"))
 
 
 def job_state_diff(
@@ -374,9 +377,9 @@ def most_changed_jobs(spark: SparkSession, folder: str, n: int = 100) -> DataFra
     )
 
 
-def job_rows_per_load(spark: SparkSession, folder: str) -> DataFrame:
+def job_rows_per_load(spark: SparkSession, folder: str, stored: str | None = None) -> DataFrame:
     """Rows captured per load time."""
-    return audit.rows_per_load(_history(spark, folder)).select("load_date", F.col("rows_captured").cast("bigint"))
+    return audit.rows_per_load(_history(spark, folder, stored)).select("load_date", F.col("rows_captured").cast("bigint"))
 
 
 def missed_reverts_report(spark: SparkSession, folder: str) -> DataFrame:
@@ -408,9 +411,12 @@ def hash_text_ambiguity_audit(spark: SparkSession, folder: str) -> DataFrame:
     return audit.hidden_changes(rows, ex.history(), "job_id", "attr_hash", ATTRIBUTES, "snapshot_at")
 
 
-def history_integrity_check(spark: SparkSession, folder: str) -> DataFrame:
-    """Counts of broken invariants of the job history (all zero when healthy)."""
-    history = _history(spark, folder)
+def history_integrity_check(spark: SparkSession, folder: str, stored: str | None = None) -> DataFrame:
+    """Counts of broken invariants of a job history as its loads stored it (all zero when healthy).
+
+    Without the folder ``stored`` the exports are loaded first and the result is checked.
+    """
+    history = HistoryTable(spark, stored).read() if stored else job_history_replay(spark, folder)
     return audit.integrity_violations(history, JOB_SPEC, key_fingerprint(history, ["job_id"]))
 
 
@@ -473,10 +479,10 @@ def land_exports(rows: DataFrame, path: str) -> None:
 def cluster_job_history(spark: SparkSession, folder: str, out: str | None = None, files: int | None = None) -> DataFrame:
     """Rewrite the job history grouped by ``key_hash`` and sorted within a key.
 
-    Rows of one key land in one file, ordered by ``attr_hash``, so per-key reads
-    prune row groups by the Parquet min/max statistics and the change join reads
-    sorted runs.  The new layout is written beside the old one and published
-    with one log switch only when it is complete.
+    All versions of a key land in one file, ordered by ``attr_hash``, so per-key
+    reads prune row groups by the Parquet min/max statistics.  The new layout is
+    written beside the old one and published with one log switch only when it is
+    complete.
     """
     out = out or new_run_folder(spark, "job-history")
     loader = JobLoader(spark, out, _exports(spark, folder))
@@ -485,6 +491,14 @@ def cluster_job_history(spark: SparkSession, folder: str, out: str | None = None
     return history.read()
 
 
+def job_history_compaction(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Merge the small files that the job loads left into fewer, without changing a row."""
+    out = out or new_run_folder(spark, "job-history")
+    history = JobLoader(spark, out, _exports(spark, folder)).replay()
+    compact_history(history)
+    return history.read()
+
+
 # -- source image -------------------------------------------------------------------------------
 
 

@@ -1,46 +1,70 @@
-"""Physical layout of a history: clustering rows of one key together."""
+"""Physical layout of a history: one folder for many loads, rows of one key together."""
 
 from __future__ import annotations
 
-from pyspark.sql import functions as F
+from datetime import datetime
 
-from tidemark.sources.store import HistoryTable, LoadEntry
+from pyspark.sql import DataFrame
+from pyspark.sql import types as T
+
+from tidemark.sources.store import HistoryTable, LoadEntry, MetaLog
+
+COMPACTION_SCHEMA = T.StructType(
+    [
+        T.StructField("folder", T.StringType(), False),
+        T.StructField("files_before", T.LongType(), False),
+        T.StructField("files_after", T.LongType(), False),
+        T.StructField("compacted_at", T.TimestampNTZType(), False),
+    ]
+)
+
+
+def _rewrite(history: HistoryTable, loads: list[LoadEntry], rows: DataFrame) -> list[LoadEntry]:
+    """Write the loads' rows, sorted within a key, to one new folder that readers do not see yet."""
+    key_hash, attr_hash = (f.name for f in history.schema.fields[-2:])
+    next_no = history.next_load_no()
+    folder = f"data/merged-{next_no}"
+    rows.sortWithinPartitions(key_hash, attr_hash).write.mode("overwrite").parquet(f"{history.root}/{folder}")
+    return [
+        LoadEntry(next_no + i, e.load_date, e.rows_written, e.first_sk, e.last_sk, folder) for i, e in enumerate(loads)
+    ]
 
 
 def cluster_history(history: HistoryTable, files: int | None = None) -> list[LoadEntry]:
-    """Rewrite every visible load bucketed by key hash and sorted within a key.
+    """Rewrite the visible loads as one folder in which a key's versions sit together.
 
-    Each load keeps its own folder, so later rebuilds can still retire single
-    loads; inside a load, file ``i`` of every load holds the same key hashes,
-    sorted by ``(key_hash, attr_hash)``.  The rewrite goes to a new folder and
-    one log entry swaps every load over to it, so readers see the old layout
-    until the new one is complete.  Rows and surrogate keys are unchanged.
+    All versions of a key, whatever load they came with, land in one file, sorted by
+    ``(key_hash, attr_hash)``.  The loads stay apart in the log: a later rebuild can still
+    retire single ones, whose rows readers then skip by load time.  One log entry
+    swaps every load over to the new folder, so readers see the old layout until the new
+    one is complete.  Rows and surrogate keys are unchanged.
     """
-    spark = history.spark
-    visible = history.visible_loads()
-    non_empty = [e for e in visible if e.rows_written > 0]
-    if not non_empty:
+    loads = history.visible_loads()
+    if not any(e.rows_written for e in loads):
         return []
-    schema = history.schema
-    key_hash, attr_hash = schema.fields[-2].name, schema.fields[-1].name
-    files = files or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    next_no = history.next_load_no()
-    mapping = {e.load_no: next_no + i for i, e in enumerate(non_empty)}
-    folder = f"data/cluster-{next_no}"
-    loads = spark.createDataFrame(
-        [(e.load_date, mapping[e.load_no]) for e in non_empty], "load_date timestamp_ntz, load_no bigint"
-    )
-    rows = history.read(non_empty).join(F.broadcast(loads), "load_date")
-    (
-        rows.repartition(files, key_hash)
-        .sortWithinPartitions("load_no", key_hash, attr_hash)
-        .write.mode("overwrite")
-        .partitionBy("load_no")
-        .parquet(f"{history.root}/{folder}")
-    )
-    moved = [
-        LoadEntry(mapping[e.load_no], e.load_date, e.rows_written, e.first_sk, e.last_sk, f"{folder}/load_no={mapping[e.load_no]}")
-        for e in non_empty
-    ]
-    history.commit(moved, retired=[e.load_no for e in non_empty])
+    files = files or int(history.spark.conf.get("spark.sql.shuffle.partitions"))
+    moved = _rewrite(history, loads, history.read(loads).repartition(files, history.schema.fields[-2].name))
+    history.commit(moved, retired=[e.load_no for e in loads])
     return moved
+
+
+def compact_history(history: HistoryTable) -> tuple[int, int]:
+    """Merge the files of all loads into fewer; return their number before and after.
+
+    Spark sizes the new files by its advisory partition size.  Readers switch to them only
+    if they are fewer, and only once they are complete.  Both numbers are kept in the
+    history's table ``compactions``.
+    """
+    loads = history.visible_loads()
+    rows = history.read(loads)
+    before = len(rows.inputFiles())
+    if before < 2 or not any(e.rows_written for e in loads):
+        return before, before
+    moved = _rewrite(history, loads, rows.hint("rebalance", history.schema.fields[-2].name))
+    after = len(history.read(moved).inputFiles())
+    if after >= before:
+        return before, before
+    history.commit(moved, retired=[e.load_no for e in loads])
+    log = MetaLog(history.spark, f"{history.root}/compactions", COMPACTION_SCHEMA)
+    log.append([(moved[0].folder, before, after, datetime.now().replace(microsecond=0))])
+    return before, after

@@ -19,7 +19,7 @@ from tidemark.operators.validate import ExportRules, valid_rows
 from tidemark.plans.person_exports import PersonExports, PersonRefresh
 from tidemark.sources.image import ImageTable
 from tidemark.sources.store import new_run_folder
-from tidemark.sources.tables import read_person_snapshot
+from tidemark.sources.tables import read_person_snapshot, read_table
 from tidemark.spec import PERSON_COLUMNS, PERSON_SPEC
 
 HISTORY_KEY = PERSON_SPEC.key_hash_column
@@ -184,8 +184,7 @@ def person_version_lookup(spark: SparkSession, folder: str, ids: Sequence[int] |
         top = audit.deepest_keys(history, "person_id", 5)
         ids = [r["person_id"] for r in top.collect()] + [-1]
         ids = ids + ids[:2]
-    intervals = type2_intervals(history, key="person_id").select(*INTERVAL_COLUMNS)
-    return lookup_keys(intervals, "person_id", ids)
+    return type2_intervals(lookup_keys(history, "person_id", ids), key="person_id").select(*INTERVAL_COLUMNS)
 
 
 def person_rows_per_load(spark: SparkSession, folder: str) -> DataFrame:
@@ -193,6 +192,11 @@ def person_rows_per_load(spark: SparkSession, folder: str) -> DataFrame:
     return audit.rows_per_load(_history(spark, folder)).select("load_date", F.col("rows_captured").cast("bigint"))
 
 
+def person_history_integrity_check(spark: SparkSession, folder: str) -> DataFrame:
+    """Counts of broken invariants of the stored person history ``person_history_store``."""
+    return audit.stored_history_violations(read_table(spark, folder, "person_history_store"), PERSON_SPEC, "person_id")
+
+
 def do_not_rehire_current(spark: SparkSession, folder: str) -> DataFrame:
     """People whose current dimension row says not to rehire them."""
     current = person_current_versions(spark, folder)

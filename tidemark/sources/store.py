@@ -25,12 +25,15 @@ import json
 import uuid
 from dataclasses import dataclass
 from datetime import datetime
+from functools import reduce
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tidemark.functions.time import ntz
+
 
 def storage_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``."""
@@ -218,12 +221,27 @@ class HistoryTable:
 
     # -- reading ------------------------------------------------------------------
     def read(self, loads: list[LoadEntry] | None = None) -> DataFrame:
-        """The visible history (or the given loads) with the declared schema."""
+        """The visible history (or the given loads) with the declared schema.
+
+        A clustered folder holds several loads; if not all of them are asked for,
+        its rows are picked by load time.
+        """
         loads = self.visible_loads() if loads is None else loads
         if not loads:
             return self.spark.createDataFrame([], self.schema)
-        paths = sorted({f"{self.root}/{e.folder}" for e in loads})
-        return self.spark.read.schema(self.schema).parquet(*paths)
+        wanted: dict[str, set[datetime]] = {}
+        for e in loads:
+            wanted.setdefault(e.folder, set()).add(e.load_date)
+        stored: dict[str, set[datetime]] = {}
+        for r in self.entries():
+            if r["action"] == "loaded":
+                stored.setdefault(r["folder"], set()).add(r["load_date"])
+        read = lambda *folders: self.spark.read.schema(self.schema).parquet(*[f"{self.root}/{f}" for f in folders])
+        whole = sorted(f for f, times in wanted.items() if stored.get(f, times) <= times)
+        parts = [read(*whole)] if whole else []
+        for folder in sorted(set(wanted) - set(whole)):
+            parts.append(read(folder).filter(F.col("load_date").isin([ntz(t) for t in sorted(wanted[folder])])))
+        return reduce(DataFrame.unionAll, parts)
 
     # -- writing ------------------------------------------------------------------
     def stage(
