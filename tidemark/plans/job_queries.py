@@ -13,6 +13,7 @@ run in :func:`job_history_replay` and its relatives.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import replace
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -36,7 +37,7 @@ from tidemark.operators.temporal import (
 from tidemark.operators.validate import constraint_counts, quarantine
 from tidemark.plans.capture import ChangeCapture
 from tidemark.plans.job_exports import JobExports, JobLoader
-from tidemark.plans.layout import cluster_history, compact_history
+from tidemark.plans.layout import cluster_history, compact_history, rehash_history
 from tidemark.sources.image import ImageTable
 from tidemark.sources.store import HistoryTable, new_run_folder
 from tidemark.sources.tables import read_job_snapshot
@@ -499,6 +500,17 @@ def job_history_compaction(spark: SparkSession, folder: str, out: str | None = N
     return history.read()
 
 
+def job_history_rehash(spark: SparkSession, folder: str, untracked: str = "attr_5", out: str | None = None) -> DataFrame:
+    """The stored job history after the column ``untracked`` is no longer compared.
+
+    Without this a load with the shorter column list would capture every job again.
+    """
+    out = out or new_run_folder(spark, "job-history")
+    history = JobLoader(spark, out, _exports(spark, folder)).replay()
+    spec = replace(JOB_SPEC, attributes=tuple(c for c in ATTRIBUTES if c != untracked))
+    return rehash_history(history, f"{out}/without-{untracked}/history", spec).read()
+
+
 # -- source image -------------------------------------------------------------------------------
 
 

@@ -5,9 +5,12 @@ from __future__ import annotations
 from datetime import datetime
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tidemark.functions.fingerprint import attr_fingerprint
 from tidemark.sources.store import HistoryTable, LoadEntry, MetaLog
+from tidemark.spec import CaptureSpec
 
 COMPACTION_SCHEMA = T.StructType(
     [
@@ -68,3 +71,30 @@ def compact_history(history: HistoryTable) -> tuple[int, int]:
     log = MetaLog(history.spark, f"{history.root}/compactions", COMPACTION_SCHEMA)
     log.append([(moved[0].folder, before, after, datetime.now().replace(microsecond=0))])
     return before, after
+
+
+def rehash_history(history: HistoryTable, root: str, spec: CaptureSpec) -> HistoryTable:
+    """Copy a history to the folder ``root`` with fingerprints over the attributes of ``spec``.
+
+    Versions of a key that no longer differ become one: the earliest, with all its values and
+    its surrogate key.  The new table records the new attribute list, and its loads appear
+    together once all rows are written; the old table is left as it is, so
+    readers and loads move over when they name the new folder.
+    """
+    new = HistoryTable(history.spark, root)
+    new.create(history.schema, list(spec.key), list(spec.attributes), spec.hash_kind, history.declared_not_null)
+    loads = history.visible_loads()
+    if new.visible_loads() or not loads:
+        return new
+    stored = history.read(loads)
+    rows = stored.withColumn(spec.attr_hash_column, attr_fingerprint(stored, spec.attributes, spec.hash_kind))
+    pair = [spec.key_hash_column, spec.attr_hash_column]
+    rest = ["load_date", spec.sk_column, *[c for c in rows.columns if c not in (*pair, "load_date", spec.sk_column)]]
+    first = rows.groupBy(*pair).agg(F.min(F.struct(*rest)).alias("row")).select(*pair, "row.*")
+    folder = "data/rehashed"
+    first.select(*rows.columns).write.mode("overwrite").parquet(f"{new.root}/{folder}")
+    written = history.spark.read.schema(history.schema).parquet(f"{new.root}/{folder}").groupBy("load_date").count()
+    counts = {r["load_date"]: r["count"] for r in written.collect()}
+    # the old key ranges stay in the log, so that no key is given out again
+    new.commit([LoadEntry(e.load_no, e.load_date, counts.get(e.load_date, 0), e.first_sk, e.last_sk, folder) for e in loads])
+    return new

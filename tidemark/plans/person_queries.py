@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from datetime import datetime
+from dataclasses import replace
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,6 +14,7 @@ from tidemark.functions.time import ntz
 from tidemark.operators import audit
 from tidemark.operators.changes import removals
 from tidemark.operators.dimension import PersonSources, exclusion_set
+from tidemark.operators.edit import update_rows
 from tidemark.operators.stamp import with_hash_texts
 from tidemark.operators.temporal import as_of, flag_current, lookup_keys, type2_intervals
 from tidemark.operators.validate import ExportRules, valid_rows
@@ -132,6 +134,38 @@ def person_dimension_refresh(
     return refresh.refresh(t)
 
 
+CORRECTED_FIELDS = ("last_name", "first_name", "middle_name", "title")
+
+
+def correct_people(people: DataFrame, corrections: DataFrame) -> DataFrame:
+    """``people`` with single values set: each correction names a person, a field and its new value.
+
+    NULL clears the field.  Of several corrections of one field the one with the greatest id holds.
+    """
+    latest = corrections.groupBy(F.col("person_id"), "field").agg(F.max(F.struct("correction_id", "new_value")).alias("last"))
+    for field in CORRECTED_FIELDS:
+        values = latest.filter(F.col("field") == field).select("person_id", F.col("last.new_value").alias(field))
+        people = update_rows(people, values, ["person_id"], [field])
+    return people
+
+
+def person_correction_refresh(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Correct given people in the latest export, store that as the next day's export and refresh it.
+
+    Returns what the refresh appended: the corrected people whose new version was never stored.
+    """
+    out = out or new_run_folder(spark, "person")
+    ex = _exports(spark, folder)
+    last = ex.times[-1]
+    t = last + timedelta(days=1)
+    corrected = correct_people(ex.people(last), read_table(spark, folder, "person_correction"))
+    corrected.withColumn("snapshot_at", ntz(t)).select(*ex.sources.person.columns).write.mode("overwrite").parquet(f"{out}/corrected")
+    following = spark.read.schema(ex.sources.person.schema).parquet(f"{out}/corrected")
+    refresh = PersonRefresh(spark, out, PersonExports(replace(ex.sources, person=ex.sources.person.unionByName(following))))
+    refresh.replay(ex.times)
+    return refresh.refresh(t)
+
+
 def person_extract_toggle(
     spark: SparkSession, folder: str, t: datetime | str | None = None, out: str | None = None
 ) -> DataFrame:
@@ -187,6 +221,28 @@ def person_version_lookup(spark: SparkSession, folder: str, ids: Sequence[int] |
     return type2_intervals(lookup_keys(history, "person_id", ids), key="person_id").select(*INTERVAL_COLUMNS)
 
 
+def rehire_listing_person_versions(spark: SparkSession, folder: str) -> DataFrame:
+    """Every do-not-rehire listing with the person version that was current when it was made.
+
+    A candidate first captured after the listing gets the earliest version.  Listings
+    without a time or a captured candidate keep NULL in the person's columns.
+    """
+    listings = read_table(spark, folder, "cand_ineligible_for_rehire").distinct()
+    history = _history(spark, folder).filter(F.col("candidate_id").isNotNull())
+    loads = history.select(F.col("candidate_id").alias("_candidate"), F.col("load_date").alias("_load")).distinct()
+    in_time = F.max(F.when(F.col("_load") <= F.col("listed_at"), F.col("_load")))
+    chosen = (
+        listings.join(loads, F.col("candidate_fk") == F.col("_candidate"), "left")
+        .groupBy(*listings.columns)
+        .agg(F.when(F.col("listed_at").isNotNull(), F.coalesce(in_time, F.min("_load"))).alias("_load"))
+    )
+    versions = history.select("candidate_id", "person_change_capture_sk", "person_id", "display_name", "title", "load_date")
+    return chosen.join(versions, (F.col("candidate_fk") == F.col("candidate_id")) & (F.col("_load") == F.col("load_date")), "left").select(
+        "candidate_fk", "enterprise_fk", "reason", "listed_at",
+        "person_change_capture_sk", "person_id", "display_name", "title", "load_date",
+    )
+
+
 def person_rows_per_load(spark: SparkSession, folder: str) -> DataFrame:
     """Rows the person history captured per load time."""
     return audit.rows_per_load(_history(spark, folder)).select("load_date", F.col("rows_captured").cast("bigint"))
