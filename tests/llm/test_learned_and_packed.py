@@ -51,6 +51,15 @@ def test_near_duplicates_of_odd_rows(spark):
     assert near_duplicates.near_duplicate_groups(docs.limit(0)).count() == 0
 
 
+def test_different_texts_stay_whatever_their_ids(spark):
+    a, b, c, d, e = _texts(5, 7)
+    near = e.replace(e.split()[40], "changed", 1)
+    rows = [(None, a, "x", 1), (None, b, "x", 1), (4, c, "x", 1), (4, d, "x", 1), (None, e, "x", 1), (4, near, "x", 1)]
+    for part, want in ((rows[:4], [a, b, c, d]), (rows, [a, b, c, d, e])):
+        kept = near_duplicates.drop_near_duplicates(spark.createDataFrame(part, SCHEMA))
+        assert sorted(r.text for r in kept.collect()) == sorted(want)
+
+
 def test_toxicity_on_held_out_texts(spark):
     # invented texts; "scumword" stands for an insult
     texts = _texts(600, 2)

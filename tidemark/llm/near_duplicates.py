@@ -116,9 +116,11 @@ def _similar(pairs: DataFrame, signs: DataFrame, bags: DataFrame, least: float)
 
 
 def near_duplicate_groups(docs: DataFrame, doc: str = "doc_id", text: str = "text", width: int = 5, least: float = 0.8) -> DataFrame:
-    """``doc``, ``group_id`` and ``text_key`` for every row of ``docs``.
+    """``doc``, ``group_id``, ``group_key`` and ``text_key`` for every row of ``docs``.
 
-    ``group_id`` is the smallest id in the group; a text without a near copy is its own group.
+    ``group_key`` tells groups apart by their texts; a text without a near copy is its own group.
+    ``group_id`` is the smallest id in the group, for display: ids can be null or stand for
+    several texts, so different groups can have the same one.
     Words are compared without regard to ASCII case.  Null and empty texts are equal to each
     other.  A text shorter than ``width`` words is one shingle.
     """
@@ -160,12 +162,12 @@ def near_duplicate_groups(docs: DataFrame, doc: str = "doc_id", text: str = "tex
         members = stored(renamed.select("key", "node", "weight", "label", (F.col("open") & (F.col("label") != F.col("lead_label"))).alias("open")))
 
     if groups is None:
-        grouped = first.select("node", F.col("doc").alias("group_id"))
+        grouped = first.select("node", F.col("doc").alias("group_id"), F.col("node").alias("group_key"))
     else:
         ids = stored(first.join(labels, "node", "left").select("node", "doc", F.coalesce("label", "node").alias("label")))
         lowest = ids.groupBy("label").agg(F.min("doc").alias("group_id"))
-        grouped = ids.join(splittable(lowest), "label").select("node", "group_id")
-    return rows.select("doc", "node").join(splittable(grouped), "node").select(F.col("doc").alias(doc), "group_id", F.col("node").alias("text_key"))
+        grouped = ids.join(splittable(lowest), "label").select("node", "group_id", F.col("label").alias("group_key"))
+    return rows.select("doc", "node").join(splittable(grouped), "node").select(F.col("doc").alias(doc), "group_id", "group_key", F.col("node").alias("text_key"))
 
 
 def drop_near_duplicates(docs: DataFrame, doc: str = "doc_id", text: str = "text") -> DataFrame:
@@ -174,7 +176,7 @@ def drop_near_duplicates(docs: DataFrame, doc: str = "doc_id", text: str = "text
     Of rows that are equal in id and text, one stays.
     """
     found = near_duplicate_groups(docs, doc, text)
-    kept = found.groupBy("group_id").agg(F.min(F.struct(F.col(doc).alias("doc"), F.col("text_key"))).alias("kept"))
+    kept = found.groupBy("group_key").agg(F.min(F.struct(F.col(doc).alias("doc"), F.col("text_key"))).alias("kept"))
     chosen = splittable(kept).select(F.col("kept.doc").alias("kept_doc"), F.col("kept.text_key").alias("kept_key"))
     rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"), F.col(doc).alias("row_doc"), fingerprint(text_or_empty(text)).alias("row_key"))
     joined = rows.join(chosen, F.col("row_doc").eqNullSafe(F.col("kept_doc")) & (F.col("row_key") == F.col("kept_key")), "left_semi")
