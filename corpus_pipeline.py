@@ -21,7 +21,7 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove runs of lines that stand in an earlier document; ``n_chars`` follows the new text."""
+    """Remove passages that stand earlier in the corpus; ``n_chars`` follows the new text."""
     cleaned = line_dedup.remove_repeated_lines(docs).withColumn("n_chars", F.length("text").cast("long"))
     return cleaned.select(docs.columns)
 
