@@ -39,8 +39,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Pack the documents' words into training sequences."""
-    return packing.pack_sequences(docs.select("doc_id", word_count(text_or_empty("text")).alias("size")), "size")
+    """Pack the documents into training sequences, each with the texts of its pieces."""
+    return packing.pack_texts(docs)
 
 
 STAGES = [

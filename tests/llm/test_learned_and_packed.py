@@ -156,6 +156,16 @@ def test_packing_is_a_round_trip(spark):
     assert sum(r.filled for r in packed) > 0.9 * sum(r.capacity for r in packed)
 
 
+def test_packed_pieces_hold_their_texts(spark):
+    long = " \n" + " \n".join(f"w{i}" for i in range(9000)) + "\n"
+    rows = [(1, long, "x", 1), (None, "a  b\tc", "x", 1), (None, "d e", "x", 1), (2, "f", "x", 1), (2, "g h ", "x", 1), (2, "f", "x", 1), (3, None, "x", 1), (4, " ", "x", 1)]
+    packed = corpus_pipeline.pack(spark, spark.createDataFrame(rows, SCHEMA), "").collect()
+    pieces = sorted((p for r in packed for p in r.pieces), key=lambda p: p.first)
+    assert all(len(p.text.split()) == p.n for p in pieces) and all(sum(p.n for p in r.pieces) == r.filled for r in packed)
+    assert "".join(p.text for p in pieces if p.doc_id == 1) == long
+    assert Counter((p.doc_id, p.text) for p in pieces if p.doc_id != 1) == Counter((d, t) for d, t, *_ in rows[1:6])
+
+
 def test_pipeline_stages(spark, data_root):
     folder = f"{data_root}/sf0.001"
     docs = spark.read.parquet(f"{folder}/documents.parquet")

@@ -19,6 +19,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tidemark.llm.columns import WORD, fingerprint, text_or_empty, word_count
+
 LENGTHS = (512, 1024, 2048, 4096, 8192)
 #: What a sequence costs beyond its tokens, in tokens.
 OVERHEAD = 16
@@ -108,3 +110,29 @@ def pack_sequences(
         return pa.table([names, pa.array(capacity), filled, pa.ListArray.from_arrays(cuts, parts)], ["sequence_id", "capacity", "filled", "pieces"])
 
     return pieces.groupBy("part").applyInArrow(run, f"sequence_id string, capacity bigint, filled bigint, pieces array<struct<doc_id:{kind},first:bigint,n:bigint>>")
+
+
+def pack_texts(docs: DataFrame, doc: str = "doc_id", text: str = "text", lengths: tuple[int, ...] = LENGTHS) -> DataFrame:
+    """Like :func:`pack_sequences`, in words, with the text of every piece: ``pieces`` holds (doc_id, first, n, text).
+
+    The pieces of a document, put together, are its text as it was, white space included.  Texts
+    are told apart by id and content, so null and shared ids do no harm.
+    """
+    body, longest = text_or_empty(text), F.lit(max(lengths)).cast("long")
+    key = F.to_json(F.struct(F.col(doc).cast("string").alias("id"), fingerprint(body).alias("text")))
+    rows = docs.select(key.alias("key"), F.col(doc).alias("doc_id"), body.alias("text"), word_count(body).alias("size")).filter("size > 0")
+    packed = pack_sequences(rows, "size", "key", lengths).checkpoint()
+
+    blank = r"[\x20\x09-\x0D]"
+    words = F.regexp_extract_all("text", F.lit(f"(?:^{blank}+)?{WORD}{blank}*"), F.lit(0))
+    split = rows.dropDuplicates(["key"]).select("key", "doc_id", "size", F.explode(F.array(words)).alias("words"))
+    part = lambda first: F.struct(first.alias("first"), F.array_join(F.slice("words", first.cast("int") + 1, longest.cast("int")), "").alias("text"))
+    firsts = F.sequence(F.lit(0).cast("long"), F.col("size") - 1, longest)
+    texts = split.select("key", "doc_id", F.explode(F.transform(firsts, part)).alias("part")).select("key", "doc_id", "part.*")
+
+    placed = packed.select("sequence_id", "capacity", "filled", F.posexplode("pieces").alias("at", "piece")).select(
+        "sequence_id", "capacity", "filled", "at", F.col("piece.doc_id").alias("key"), "piece.first", "piece.n"
+    )
+    whole = placed.join(texts, ["key", "first"]).groupBy("sequence_id", "capacity", "filled")
+    pieces = F.array_sort(F.collect_list(F.struct("at", "doc_id", "first", "n", "text")), lambda a, b: a["at"] - b["at"])
+    return whole.agg(pieces.alias("pieces")).withColumn("pieces", F.transform("pieces", lambda p: p.dropFields("at")))
