@@ -65,11 +65,11 @@ def find_parts(docs: DataFrame, text: str = "text", keep: tuple[str, ...] = ())
 
 
 def link_parts(parts: DataFrame, doc: str, within: int = 200) -> DataFrame:
-    """The weak spans that stand within ``within`` characters of a complementary part.
+    """The weak spans with at most ``within`` characters between them and a complementary part.
 
-    ``doc``, ``text_key`` and ``linked``, the array of those spans.  The interval join runs
-    as range windows over the parts' positions, so its work grows with the number of parts
-    and not with the number of pairs.
+    ``doc``, ``text_key`` and ``linked``, the array of those spans.  The length of the parts does
+    not count.  The interval join runs as running windows, over the ends of earlier parts and the
+    starts of later ones, so its work grows with the number of parts and not with the number of pairs.
     """
     scope = F.coalesce(F.size(F.filter("breaks", lambda b: b < F.col("part.start"))), F.lit(0))
     rows = (
@@ -78,8 +78,16 @@ def link_parts(parts: DataFrame, doc: str, within: int = 200) -> DataFrame:
         .select(doc, "text_key", scope.alias("scope"), "part", F.get(F.array(*[F.lit(r) for r in KINDS.values()]), F.col("part.kind")).alias("role"))
         .distinct()
     )
-    near = W.partitionBy(doc, "text_key", "scope").orderBy(F.col("part.start")).rangeBetween(-within, within)
-    others = [F.max(F.when(F.col("role") == r, 1)).over(near).isNotNull() & (F.col("role") != r) for r in ("identifier", "secret", "endpoint")]
+    start, end, group = F.col("part.start"), F.col("part.end"), W.partitionBy(doc, "text_key", "scope")
+    earlier = group.orderBy(start).rangeBetween(W.unboundedPreceding, W.currentRow)
+    later = group.orderBy(start.desc()).rangeBetween(W.unboundedPreceding, W.currentRow)
+
+    def close(role: str) -> Column:
+        before = F.max(F.when(F.col("role") == role, end)).over(earlier) >= start - within
+        after = F.min(F.when(F.col("role") == role, start)).over(later) <= end + within
+        return (F.col("role") != role) & (F.coalesce(before, F.lit(False)) | F.coalesce(after, F.lit(False)))
+
+    others = [close(r) for r in ("identifier", "secret", "endpoint")]
     linked = rows.withColumn("complement", others[0] | others[1] | others[2]).filter(F.col("complement") & (F.col("part.kind") >= len(CERTAIN)))
     return linked.groupBy(doc, "text_key").agg(F.collect_list("part").alias("linked"))
 
