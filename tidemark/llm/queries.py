@@ -2,11 +2,16 @@
 
 from __future__ import annotations
 
+import os
+from pathlib import Path
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm import language_model, licenses, line_dedup, mixing, near_duplicates, packing, quality, secret_scan, toxicity, vector_search
+from tidemark.llm import importance, language_model, licenses, line_dedup, mixing, near_duplicates, packing, quality, secret_scan
+from tidemark.llm import token_files, toxicity, vector_search
 from tidemark.llm.columns import text_or_empty, word_count
+from tidemark.sources.store import new_run_folder
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -132,3 +137,20 @@ def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """All documents packed into training sequences of 512 to 8,192 words."""
     docs = _table(spark, folder, "documents").select("doc_id", word_count(text_or_empty("text")).alias("size"))
     return packing.pack_sequences(docs, "size")
+
+
+def benchmark_like_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """A random draw of one document in twenty, those that read like the benchmark texts being likelier."""
+    drawn = importance.resample(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
+    return drawn.select("doc_id", "n_features", "weight", "score", "rank")
+
+
+def token_id_files(spark: SparkSession, folder: str, tokenizer: str | None = None, end_id: int = 2) -> DataFrame:
+    """Where each document's token ids stand in the files that hold those of all documents.
+
+    ``tokenizer`` is the path of a tokenizer that drops white space, by default one in TOKENIZER_DIR.
+    """
+    definition = Path(tokenizer or f"{os.environ['TOKENIZER_DIR']}/word_bpe_49k.json").read_text(encoding="utf-8")
+    path = new_run_folder(spark, "tokens")
+    token_files.write_token_files(_table(spark, folder, "documents"), path, definition, end_id, separate_words=True)
+    return token_files.with_checksum(token_files.read_token_files(spark, path))
