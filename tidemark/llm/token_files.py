@@ -7,6 +7,7 @@ does not want.  Stripes can be read in parallel.
 
 from __future__ import annotations
 
+import re
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
@@ -23,16 +24,19 @@ from tidemark.llm.word_hashes import row_slices
 
 #: The most words whose ids a Python worker remembers, about 80 MB.
 _REMEMBERED = 1 << 19
-_TOGETHER = 64
+_TOGETHER = 16
 _SLICE = 1 << 20
+#: A single mark that ends a word.  Set apart, it leaves fewer different words.
+_END_OF_WORD = re.compile(rb"([.,;:!?])\s(?<=[0-9A-Za-z]..)")
 
 
 class TextEncoder:
     """Encodes UTF-8 texts as the little-endian 32-bit ids of a tokenizer.
 
     With ``separate_words`` a text's ids are those of its words one after the other, so each word is
-    encoded once and remembered.  That holds for tokenizers that drop white space, not for those
-    that keep it in their tokens.  Only ASCII white space counts as a boundary there.
+    encoded once and remembered.  That holds for tokenizers that drop white space, part letters from
+    punctuation and take a run of small letters as one word; not for those that keep blanks in their tokens.
+    Only ASCII white space counts as a boundary there.
     """
 
     def __init__(self, definition: str, separate_words: bool):
@@ -45,8 +49,14 @@ class TextEncoder:
         return np.array(found.ids, "<i4"), found.offsets
 
     def _learn(self, words: set[bytes]) -> None:
-        """Encode many words in one string; the offsets of the tokens tell whose they are."""
-        for group in batched(words, _TOGETHER):
+        """Give plain words straight to the model, and encode several others in one string.
+
+        The offsets of the tokens tell which of them a token belongs to.
+        """
+        plain = {word for word in words if word.isalpha() and word.islower()}
+        for word in plain:
+            self.known[word] = np.array([token.id for token in self.tokenizer.model.tokenize(word.decode())], "<i4").tobytes()
+        for group in batched(words - plain, _TOGETHER):
             texts = [word.decode() for word in group]
             ids, offsets = self._ids(" ".join(texts))
             starts = np.cumsum([0] + [len(text) + 1 for text in texts])
@@ -58,7 +68,7 @@ class TextEncoder:
             return [self._ids(text.decode())[0].tobytes() for text in texts]
         if len(self.known) > _REMEMBERED:
             self.known.clear()
-        split = [text.split() for text in texts]
+        split = [_END_OF_WORD.sub(rb" \1 ", text).split() for text in texts]
         self._learn({word for words in split for word in words} - self.known.keys())
         return [b"".join(map(self.known.__getitem__, words)) for words in split]
 
