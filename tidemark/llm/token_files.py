@@ -8,7 +8,9 @@ does not want.  Stripes can be read in parallel.
 from __future__ import annotations
 
 import re
+import struct
 import zlib
+from bisect import bisect_left
 from collections.abc import Iterator
 from functools import lru_cache
 from itertools import batched
@@ -22,8 +24,8 @@ from tokenizers import Tokenizer
 from tidemark.llm.totals import totals_before
 from tidemark.llm.word_hashes import row_slices
 
-#: The most words whose ids a Python worker remembers, about 80 MB.
-_REMEMBERED = 1 << 19
+#: The most words whose ids a Python worker remembers, about 300 MB.
+_REMEMBERED = 1 << 21
 _TOGETHER = 16
 _SLICE = 1 << 20
 #: A single mark that ends a word.  Set apart, it leaves fewer different words.
@@ -44,9 +46,9 @@ class TextEncoder:
         self.separate_words = separate_words
         self.known: dict[bytes, bytes] = {}
 
-    def _ids(self, text: str) -> tuple[np.ndarray, list[tuple[int, int]]]:
+    def _ids(self, text: str) -> tuple[bytes, list[tuple[int, int]]]:
         found = self.tokenizer.encode(text, add_special_tokens=False)
-        return np.array(found.ids, "<i4"), found.offsets
+        return struct.pack(f"<{len(found.ids)}I", *found.ids), found.offsets
 
     def _learn(self, words: set[bytes]) -> None:
         """Give plain words straight to the model, and encode several others in one string.
@@ -54,22 +56,26 @@ class TextEncoder:
         The offsets of the tokens tell which of them a token belongs to.
         """
         plain = {word for word in words if word.isalpha() and word.islower()}
+        tokenize = self.tokenizer.model.tokenize
         for word in plain:
-            self.known[word] = np.array([token.id for token in self.tokenizer.model.tokenize(word.decode())], "<i4").tobytes()
+            tokens = tokenize(word.decode())
+            self.known[word] = struct.pack(f"<{len(tokens)}I", *[token.id for token in tokens])
         for group in batched(words - plain, _TOGETHER):
             texts = [word.decode() for word in group]
             ids, offsets = self._ids(" ".join(texts))
-            starts = np.cumsum([0] + [len(text) + 1 for text in texts])
-            cuts = np.searchsorted([start for start, _ in offsets], starts)
-            self.known.update((word, ids[a:b].tobytes()) for word, a, b in zip(group, cuts, cuts[1:]))
+            firsts, start, cut = [first for first, _ in offsets], 0, 0
+            for word, text in zip(group, texts):
+                start += len(text) + 1
+                end = bisect_left(firsts, start, cut)
+                self.known[word], cut = ids[4 * cut : 4 * end], end
 
     def __call__(self, texts: list[bytes]) -> list[bytes]:
         if not self.separate_words:
-            return [self._ids(text.decode())[0].tobytes() for text in texts]
+            return [self._ids(text.decode())[0] for text in texts]
         if len(self.known) > _REMEMBERED:
             self.known.clear()
         split = [_END_OF_WORD.sub(rb" \1 ", text).split() for text in texts]
-        self._learn({word for words in split for word in words} - self.known.keys())
+        self._learn(set().union(*split) - self.known.keys())
         return [b"".join(map(self.known.__getitem__, words)) for words in split]
 
 
