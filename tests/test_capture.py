@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tidemark.operators.temporal import as_of, flag_current, type2_intervals
 from tidemark.operators.stamp import build_extract
 from tidemark.plans.capture import ChangeCapture, LateLoad, backfill, capture_exports
+from tidemark.operators.changes import first_of_equal_texts
 from tidemark.sources.store import HistoryTable, SpecMismatch, new_run_folder
 from tidemark.spec import CaptureSpec
 
@@ -120,10 +121,11 @@ def test_null_keys_keep_their_rows_in_the_flag(spark):
     assert flags == {1: "N", 2: "Y"}
 
 
-def test_duplicate_pair_in_one_batch_is_stored_once(spark):
+def test_rows_of_one_load_are_stored_even_if_their_texts_are_equal(spark):
     spec = CaptureSpec(columns=("id", "a", "b"), key=("id",), attributes=("a", "b"), source_name="FO", unique_per_load=False)
     h = history_of(spark, [(1, None, "x", T1), (1, "", "x", T1), (1, "q", "x", T1)], spec)
-    assert h.read().count() == 2
+    assert h.read().count() == 3
+    assert sorted((r.a for r in first_of_equal_texts(h.read(), spec).collect()), key=str) == [None, "q"]
 
 
 def test_backfill_equals_loading_one_by_one(spark):

@@ -63,7 +63,7 @@ def test_clustering_keeps_every_row_and_later_loads(spark, data_root):
     loader = JobLoader(spark, new_run_folder(spark, "test"), ex)
     loader.replay(ex.times[:4])
     before = rows(loader.history.read())
-    cluster_history(loader.history, files=3)
+    cluster_history(loader.history)
     assert rows(loader.history.read()) == before
     loader.replay()
     assert rows(loader.history.read()) == rows(ex.history())

@@ -36,7 +36,7 @@ def test_compaction_then_clustering_then_a_late_export(spark, loader):
     assert rows(history.read()) == before
     assert loader.load(ex.times[1]).count() == 0
 
-    cluster_history(history, files=3)
+    cluster_history(history)
     assert rows(history.read()) == before
     located = history.read().select("key_hash", F.input_file_name().alias("file"))
     placed = located.groupBy("key_hash").agg(F.count("*").alias("n"), F.countDistinct("file").alias("files"))

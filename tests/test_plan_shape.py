@@ -24,14 +24,20 @@ def test_no_python_in_the_hot_path(spark, data_root):
         assert "BatchEvalPython" not in text and "ArrowEvalPython" not in text
 
 
-def test_change_join_reads_only_the_two_hashes_of_history(spark, data_root):
+def test_change_join_reads_only_the_two_hashes_of_history_and_does_not_move_them(spark, data_root):
     ex = JobExports.from_folder(spark, f"{data_root}/sf0.001")
     loader = JobLoader(spark, new_run_folder(spark, "test"), ex)
-    loader.replay(ex.times[:1])
-    delta = detect_changes(ex.extract(ex.times[1]), loader.history.read(), ex.spec)
-    scans = [line for line in delta._jdf.queryExecution().executedPlan().toString().split("\n") if "load_no=" in line]
-    assert scans, "history scan not found"
-    assert all("ReadSchema: struct<key_hash:string,attr_hash:string>" in s for s in scans)
+    loader.replay(ex.times[:2])
+    broadcast = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        with loader.history.in_buckets(loader.history.visible_loads()) as stored:
+            text = plan(detect_changes(ex.extract(ex.times[2]), stored, ex.spec))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", broadcast)
+    history_side = text[text.index("LeftAnti") :].split("\n   +- ")[-1]
+    assert "ReadSchema: struct<key_hash:string,attr_hash:string>" in history_side
+    assert "Bucketed: true" in history_side and "Exchange" not in history_side
 
 
 def test_point_in_time_filter_reaches_the_scan(spark, data_root):

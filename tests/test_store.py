@@ -54,7 +54,7 @@ def test_failed_publish_leaves_readers_on_the_previous_copy(spark):
 def test_relanding_an_export_replaces_only_its_day(spark, data_root):
     from pyspark.sql import functions as F
 
-    from tidemark.plans.job_queries import land_exports
+    from tidemark.sources.exports import land_exports
 
     rows = read_job_snapshot(spark, f"{data_root}/sf0.001").withColumn("export_date", F.to_date("snapshot_at"))
     out = new_run_folder(spark, "test-archive")

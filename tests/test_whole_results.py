@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tidemark.functions.fingerprint import hash_text
 from tidemark.operators.validate import ExportRules, quarantine
-from tidemark.plans.job_queries import land_exports
+from tidemark.sources.exports import land_exports
 from tidemark.plans.person_exports import REFRESH_LOG_SCHEMA
 from tidemark.plans.refresh_queries import change_volume_forecast
 from tidemark.sources.store import new_run_folder

@@ -46,16 +46,15 @@ def detect_changes_from_latest(extract: DataFrame, history: DataFrame, spec: Cap
     return extract.join(history_pairs(current, spec), pairs, "left_anti").select(*extract.columns)
 
 
-def dedupe_pairs(delta: DataFrame, spec: CaptureSpec) -> DataFrame:
-    """Keep one row per fingerprint pair, choosing the smallest row.
+def first_of_equal_texts(history: DataFrame, spec: CaptureSpec) -> DataFrame:
+    """One row per fingerprint pair: of the earliest load, and of its rows the smallest.
 
-    Two different rows can share a hash text (NULL versus empty text, ``^``
-    inside values); storing both would put one pair into the history twice.
+    A load stores different rows of one key even if they share a hash text (NULL versus empty
+    text, ``^`` inside values).
     """
-    pairs = [spec.key_hash_column, spec.extract_attr_hash]
-    rest = [c for c in delta.columns if c not in pairs]
-    picked = delta.groupBy(*pairs).agg(F.min(F.struct(*rest)).alias("_row"))
-    return picked.select(*[F.col(f"_row.{c}").alias(c) if c in rest else F.col(c) for c in delta.columns])
+    pair = [spec.key_hash_column, spec.attr_hash_column]
+    order = ["load_date", *[c for c in history.columns if c not in (*pair, "load_date", spec.sk_column)], spec.sk_column]
+    return history.groupBy(*pair).agg(F.min(F.struct(*order)).alias("row")).select(*pair, "row.*").select(*history.columns)
 
 
 def change_kinds(delta: DataFrame, earlier_keys: DataFrame, key: str) -> DataFrame:

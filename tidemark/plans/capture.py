@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidemark.functions.time import ntz
-from tidemark.operators.changes import dedupe_pairs, detect_changes, detect_changes_from_latest
+from tidemark.operators.changes import detect_changes, detect_changes_from_latest
 from tidemark.operators.keys import assign_surrogate_keys
 from tidemark.operators.stamp import build_extract
 from tidemark.sources.store import HistoryTable, LoadEntry
@@ -38,16 +38,16 @@ def _history_rows(numbered: DataFrame, spec: CaptureSpec) -> DataFrame:
 
 
 def unseen_versions(extract: DataFrame, history: DataFrame, spec: CaptureSpec, compare: str = "all") -> DataFrame:
-    """The rows a load appends, before numbering."""
+    """The rows a load appends, before numbering.
+
+    They are compared with the history, not with each other: different rows of one key are all
+    appended, even if they share one hash text.
+    """
     if compare == "all":
-        delta = detect_changes(extract, history, spec)
-    elif compare == "latest":
-        delta = detect_changes_from_latest(extract, history, spec)
-    else:
-        raise ValueError(f"compare must be 'all' or 'latest', not {compare!r}")
-    if not spec.unique_per_load:
-        delta = dedupe_pairs(delta, spec)
-    return delta
+        return detect_changes(extract, history, spec)
+    if compare == "latest":
+        return detect_changes_from_latest(extract, history, spec)
+    raise ValueError(f"compare must be 'all' or 'latest', not {compare!r}")
 
 
 def number_versions(delta: DataFrame, spec: CaptureSpec, start: int, load_column: str | None = None) -> DataFrame:
@@ -84,21 +84,27 @@ class ChangeCapture:
         return self.spec.first_sk if top is None else top + 1
 
     def _stage(self, extract: DataFrame, base: list[LoadEntry], load_date: datetime, load_no: int, start: int) -> LoadEntry:
+        # The delta feeds both the bucket counts and the numbered rows: compute it once.
         if base:
-            delta = unseen_versions(extract, self.history.read(base), self.spec, self.compare)
+            with self.history.in_buckets(base) as stored:
+                delta = unseen_versions(extract, stored, self.spec, self.compare).checkpoint()
         else:
-            # Nothing is stored yet, so every version is unseen.
-            delta = extract if self.spec.unique_per_load else dedupe_pairs(extract, self.spec)
-        # The delta feeds both the bucket counts and the numbered rows: compute it once.
-        delta = delta.checkpoint()
+            delta = extract.checkpoint()  # nothing is stored yet, so every version is unseen
         n = delta.count()
         known = (n, start, start + n - 1) if n else (0, None, None)
-        return self.history.stage(number_versions(delta, self.spec, start), load_no, load_date, known)
+        return self.history.stage(number_versions(delta, self.spec, start), load_no, load_date, known, self.spec.source_name)
+
+    def _own_loads(self) -> list[LoadEntry]:
+        """Visible loads of this capture's source; several sources may share a history."""
+        return [e for e in self.history.visible_loads() if e.source_name in (None, self.spec.source_name)]
+
+    def is_loaded(self, load_date: datetime) -> bool:
+        return any(e.load_date == load_date for e in self._own_loads())
 
     def check_time(self, load_date: datetime) -> None:
         """Refuse a load time before the latest load, unless it was loaded already."""
         times = [e.load_date for e in self.history.visible_loads()]
-        if times and load_date < times[-1] and load_date not in times:
+        if times and load_date < times[-1] and not self.is_loaded(load_date):
             raise LateLoad(f"load {load_date} is older than the latest load {times[-1]}")
 
     def load(self, extract: DataFrame, load_date: datetime) -> DataFrame:
@@ -109,8 +115,7 @@ class ChangeCapture:
         """
         self.create(extract)
         visible = self.history.visible_loads()
-        done = [e for e in visible if e.load_date == load_date]
-        if done:
+        if self.is_loaded(load_date):
             return self.spark.createDataFrame([], self.history.schema)
         self.check_time(load_date)
         entry = self._stage(extract, visible, load_date, self.history.next_load_no(), self.next_start())
@@ -122,9 +127,8 @@ class ChangeCapture:
 
         A restart resumes after the last logged load.
         """
-        done = {e.load_date for e in self.history.visible_loads()}
         for t in sorted(load_times):
-            if t not in done:
+            if not self.is_loaded(t):
                 self.load(extract_for(t), t)
         return self.history
 
@@ -138,8 +142,8 @@ class ChangeCapture:
         repaired one in one step.
         """
         visible = self.history.visible_loads()
-        kept = [e for e in visible if e.load_date < t]
-        retired = [e.load_no for e in visible if e.load_date >= t]
+        retired = [e.load_no for e in self._own_loads() if e.load_date >= t]
+        kept = [e for e in visible if e.load_no not in retired]
         times = sorted({u for u in load_times if u >= t})
         load_no = self.history.next_load_no()
         start = self.next_start()

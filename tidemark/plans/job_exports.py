@@ -15,6 +15,7 @@ from tidemark.functions.time import ntz
 from tidemark.operators.stamp import build_extract
 from tidemark.operators.validate import JOB_RULES, ExportRules, quarantine, valid_rows
 from tidemark.plans.capture import ChangeCapture, backfill
+from tidemark.sources.exports import land_exports, rows_of_export
 from tidemark.sources.store import HistoryTable
 from tidemark.sources.tables import read_job_snapshot
 from tidemark.spec import JOB_SPEC, CaptureSpec
@@ -39,6 +40,10 @@ class JobExports:
     def from_folder(cls, spark: SparkSession, folder: str) -> JobExports:
         return cls(read_job_snapshot(spark, folder))
 
+    def landed(self, path: str) -> JobExports:
+        """The same exports split into a folder each, for jobs that load one after the other."""
+        return JobExports(land_exports(self.snapshot, path, self.rules.export), self.spec, self.rules)
+
     @property
     def times(self) -> list[datetime]:
         if self._times is None:
@@ -49,15 +54,8 @@ class JobExports:
         return valid_rows(self.snapshot, self.rules)
 
     def rows_of(self, t: datetime) -> DataFrame:
-        """The rows of export ``t``.
-
-        When the exports are read from the archive (partitioned by
-        ``export_date``), the day filter prunes every other day's folder.
-        """
-        rows = self.snapshot.filter(F.col(self.rules.export) == ntz(t))
-        if "export_date" in self.snapshot.columns:
-            rows = rows.filter(F.col("export_date") == F.to_date(ntz(t))).drop("export_date")
-        return rows
+        """The rows of export ``t``; only they are read if the exports are landed."""
+        return rows_of_export(self.snapshot, t, self.rules.export)
 
     def verdicts(self, t: datetime | None = None) -> DataFrame:
         rows = self.snapshot if t is None else self.rows_of(t)
@@ -114,7 +112,7 @@ class JobLoader:
 
     def load(self, t: datetime) -> DataFrame:
         """Load export ``t`` and return the appended rows; a loaded one is not read again."""
-        if any(e.load_date == t for e in self.history.visible_loads()):
+        if self.capture.is_loaded(t):
             return self.spark.createDataFrame([], self.history.schema)
         self.capture.check_time(t)
         return self.capture.load(self.validated_extract(t), t)

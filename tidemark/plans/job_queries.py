@@ -38,6 +38,7 @@ from tidemark.operators.validate import constraint_counts, quarantine
 from tidemark.plans.capture import ChangeCapture
 from tidemark.plans.job_exports import JobExports, JobLoader
 from tidemark.plans.layout import cluster_history, compact_history, rehash_history
+from tidemark.sources.exports import land_exports
 from tidemark.sources.image import ImageTable
 from tidemark.sources.store import HistoryTable, new_run_folder
 from tidemark.sources.tables import read_job_snapshot
@@ -50,6 +51,12 @@ def _exports(spark: SparkSession, folder: str) -> JobExports:
     return JobExports.from_folder(spark, folder)
 
 
+def _loader(spark: SparkSession, folder: str, out: str | None) -> JobLoader:
+    """A loader over exports that are split into folders first, so that each load reads its own."""
+    out = out or new_run_folder(spark, "job-history")
+    return JobLoader(spark, out, _exports(spark, folder).landed(f"{out}/exports"))
+
+
 def _pick(times: list[datetime], t: datetime | str | None, default_index: int) -> datetime:
     if t is None:
         return times[min(default_index, len(times) - 1)]
@@ -128,18 +135,16 @@ def job_history_incremental_load(
     spark: SparkSession, folder: str, t: datetime | str | None = None, out: str | None = None
 ) -> DataFrame:
     """The rows one later export appends to the history of the exports before it."""
-    ex = _exports(spark, folder)
+    loader = _loader(spark, folder, out)
+    ex = loader.exports
     t = _pick(ex.times, t, len(ex.times) - 1)
-    loader = JobLoader(spark, out or new_run_folder(spark, "job-history"), ex)
     loader.replay([u for u in ex.times if u < t])
     return loader.load(t)
 
 
 def job_history_replay(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Load every export in time order and return the resulting history."""
-    ex = _exports(spark, folder)
-    loader = JobLoader(spark, out or new_run_folder(spark, "job-history"), ex)
-    return loader.replay().read()
+    return _loader(spark, folder, out).replay().read()
 
 
 def job_history_late_export_rebuild(
@@ -150,9 +155,9 @@ def job_history_late_export_rebuild(
     Every export except ``t`` is loaded in time order; when ``t`` arrives, the
     loads from ``t`` onward are redone and published in one switch.
     """
-    ex = _exports(spark, folder)
+    loader = _loader(spark, folder, out)
+    ex = loader.exports
     t = _pick(ex.times, t, 2)
-    loader = JobLoader(spark, out or new_run_folder(spark, "job-history"), ex)
     loader.replay([u for u in ex.times if u != t])
     return loader.take_in_late(t).read()
 
@@ -456,28 +461,10 @@ def archive_job_exports(spark: SparkSession, folder: str, out: str | None = None
     again replaces it and leaves the other exports alone, also those of its day.
     """
     rows = read_job_snapshot(spark, folder).withColumn("export_date", F.to_date("snapshot_at"))
-    out = out or new_run_folder(spark, "job-archive")
-    land_exports(rows, out)
-    return spark.read.parquet(out).select(*rows.columns)
-
-
-def land_exports(rows: DataFrame, path: str) -> None:
-    """Write rows partitioned by ``export_date`` and export time, replacing only those exports.
-
-    Small exports get one file, large ones are split.
-    """
-    exported = F.regexp_replace(F.col("snapshot_at").cast("string"), "[^0-9]", "-")
-    (
-        rows.withColumn("exported_at", exported)
-        .hint("rebalance", "export_date", "exported_at")
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("export_date", "exported_at")
-        .parquet(path)
-    )
+    return land_exports(rows, out or new_run_folder(spark, "job-archive")).select(*rows.columns)
 
 
-def cluster_job_history(spark: SparkSession, folder: str, out: str | None = None, files: int | None = None) -> DataFrame:
+def cluster_job_history(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Rewrite the job history grouped by ``key_hash`` and sorted within a key.
 
     All versions of a key land in one file, ordered by ``attr_hash``, so per-key
@@ -485,17 +472,14 @@ def cluster_job_history(spark: SparkSession, folder: str, out: str | None = None
     written beside the old one and published with one log switch only when it is
     complete.
     """
-    out = out or new_run_folder(spark, "job-history")
-    loader = JobLoader(spark, out, _exports(spark, folder))
-    history = loader.replay()
-    cluster_history(history, files)
+    history = _loader(spark, folder, out).replay()
+    cluster_history(history)
     return history.read()
 
 
 def job_history_compaction(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Merge the small files that the job loads left into fewer, without changing a row."""
-    out = out or new_run_folder(spark, "job-history")
-    history = JobLoader(spark, out, _exports(spark, folder)).replay()
+    history = _loader(spark, folder, out).replay()
     compact_history(history)
     return history.read()
 
@@ -506,7 +490,7 @@ def job_history_rehash(spark: SparkSession, folder: str, untracked: str = "attr_
     Without this a load with the shorter column list would capture every job again.
     """
     out = out or new_run_folder(spark, "job-history")
-    history = JobLoader(spark, out, _exports(spark, folder)).replay()
+    history = _loader(spark, folder, out).replay()
     spec = replace(JOB_SPEC, attributes=tuple(c for c in ATTRIBUTES if c != untracked))
     return rehash_history(history, f"{out}/without-{untracked}/history", spec).read()
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
 from datetime import datetime
 
 from pyspark.sql import DataFrame
@@ -24,16 +25,15 @@ COMPACTION_SCHEMA = T.StructType(
 
 def _rewrite(history: HistoryTable, loads: list[LoadEntry], rows: DataFrame) -> list[LoadEntry]:
     """Write the loads' rows, sorted within a key, to one new folder that readers do not see yet."""
-    key_hash, attr_hash = (f.name for f in history.schema.fields[-2:])
     next_no = history.next_load_no()
     folder = f"data/merged-{next_no}"
-    rows.sortWithinPartitions(key_hash, attr_hash).write.mode("overwrite").parquet(f"{history.root}/{folder}")
+    history.write_rows(rows, folder)
     return [
-        LoadEntry(next_no + i, e.load_date, e.rows_written, e.first_sk, e.last_sk, folder) for i, e in enumerate(loads)
+        replace(e, load_no=next_no + i, folder=folder) for i, e in enumerate(loads)
     ]
 
 
-def cluster_history(history: HistoryTable, files: int | None = None) -> list[LoadEntry]:
+def cluster_history(history: HistoryTable) -> list[LoadEntry]:
     """Rewrite the visible loads as one folder in which a key's versions sit together.
 
     All versions of a key, whatever load they came with, land in one file, sorted by
@@ -45,16 +45,15 @@ def cluster_history(history: HistoryTable, files: int | None = None) -> list[Loa
     loads = history.visible_loads()
     if not any(e.rows_written for e in loads):
         return []
-    files = files or int(history.spark.conf.get("spark.sql.shuffle.partitions"))
-    moved = _rewrite(history, loads, history.read(loads).repartition(files, history.schema.fields[-2].name))
+    moved = _rewrite(history, loads, history.read(loads))
     history.commit(moved, retired=[e.load_no for e in loads])
     return moved
 
 
 def compact_history(history: HistoryTable) -> tuple[int, int]:
-    """Merge the files of all loads into fewer; return their number before and after.
+    """Merge the files of all loads into one for each bucket; return their number before and after.
 
-    Spark sizes the new files by its advisory partition size.  Readers switch to them only
+    Readers switch to them only
     if they are fewer, and only once they are complete.  Both numbers are kept in the
     history's table ``compactions``.
     """
@@ -63,7 +62,7 @@ def compact_history(history: HistoryTable) -> tuple[int, int]:
     before = len(rows.inputFiles())
     if before < 2 or not any(e.rows_written for e in loads):
         return before, before
-    moved = _rewrite(history, loads, rows.hint("rebalance", history.schema.fields[-2].name))
+    moved = _rewrite(history, loads, rows)
     after = len(history.read(moved).inputFiles())
     if after >= before:
         return before, before
@@ -92,9 +91,9 @@ def rehash_history(history: HistoryTable, root: str, spec: CaptureSpec) -> Histo
     rest = ["load_date", spec.sk_column, *[c for c in rows.columns if c not in (*pair, "load_date", spec.sk_column)]]
     first = rows.groupBy(*pair).agg(F.min(F.struct(*rest)).alias("row")).select(*pair, "row.*")
     folder = "data/rehashed"
-    first.select(*rows.columns).write.mode("overwrite").parquet(f"{new.root}/{folder}")
+    new.write_rows(first, folder)
     written = history.spark.read.schema(history.schema).parquet(f"{new.root}/{folder}").groupBy("load_date").count()
     counts = {r["load_date"]: r["count"] for r in written.collect()}
     # the old key ranges stay in the log, so that no key is given out again
-    new.commit([LoadEntry(e.load_no, e.load_date, counts.get(e.load_date, 0), e.first_sk, e.last_sk, folder) for e in loads])
+    new.commit([replace(e, rows_written=counts.get(e.load_date, 0), folder=folder) for e in loads])
     return new

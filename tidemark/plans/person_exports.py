@@ -8,6 +8,7 @@ log (group 30: step 1 extract, step 2 capture).
 
 from __future__ import annotations
 
+from dataclasses import replace
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,6 +20,7 @@ from tidemark.operators.dimension import PersonSources, enrich_people, exclusion
 from tidemark.operators.stamp import build_extract
 from tidemark.plans.capture import ChangeCapture, backfill
 from tidemark.plans.job_exports import export_times
+from tidemark.sources.exports import land_exports, rows_of_export
 from tidemark.sources.store import HistoryTable, MetaLog, ToggleTable
 from tidemark.spec import PERSON_SPEC, CaptureSpec
 
@@ -56,6 +58,10 @@ class PersonExports:
     def from_folder(cls, spark: SparkSession, folder: str) -> PersonExports:
         return cls(PersonSources.from_folder(spark, folder))
 
+    def landed(self, path: str) -> PersonExports:
+        """The same exports split into a folder each, for jobs that refresh one after the other."""
+        return PersonExports(replace(self.sources, person=land_exports(self.sources.person, path)), self.spec)
+
     @property
     def times(self) -> list[datetime]:
         if self._times is None:
@@ -67,9 +73,15 @@ class PersonExports:
             self._exclusions = exclusion_set(self.sources)
         return self._exclusions
 
+    def keep_exclusions(self) -> None:
+        """Checkpoint the exclusions for jobs that refresh several exports: the joins behind them run once."""
+        if self._exclusions is None:
+            self._exclusions = exclusion_set(self.sources).checkpoint()
+
     def people(self, t: datetime | None = None) -> DataFrame:
+        """The rows of export ``t`` (or all); only they are read if the exports are landed."""
         p = self.sources.person
-        return p if t is None else p.filter(F.col("snapshot_at") == ntz(t))
+        return p if t is None else rows_of_export(p, t)
 
     def enriched(self, t: datetime | None = None) -> DataFrame:
         return enrich_people(self.people(t), self.sources, self.exclusions())
@@ -101,17 +113,26 @@ class PersonExports:
 
 
 class PersonRefresh:
-    """Daily refresh of the person dimension and its change history."""
+    """Daily refresh of the person dimension and its change history.
+
+    Several sources can share a root: they have one history and one refresh log, and an extract
+    each, stored in the folder ``extract``.  Their keys must then tell the sources apart.
+    """
 
-    def __init__(self, spark: SparkSession, root: str, exports: PersonExports):
+    def __init__(self, spark: SparkSession, root: str, exports: PersonExports, extract: str = "extract"):
         self.spark = spark
         self.root = root.rstrip("/")
         self.exports = exports
         self.capture = ChangeCapture(spark, f"{self.root}/history", exports.spec)
-        self.published = ToggleTable(spark, f"{self.root}/extract")
+        self.published = ToggleTable(spark, f"{self.root}/{extract}")
         self.log = MetaLog(spark, f"{self.root}/refresh_log", REFRESH_LOG_SCHEMA)
         self._next_run: int | None = None
 
+    def reopen(self) -> None:
+        """Forget what is known of the history and the log, after another source was refreshed."""
+        self.history.refresh()
+        self._next_run = None
+
     @property
     def history(self) -> HistoryTable:
         return self.capture.history
@@ -157,9 +178,17 @@ class PersonRefresh:
 
     def replay(self, times: list[datetime] | None = None) -> HistoryTable:
         """Refresh every export in time order, skipping exports already captured."""
-        times = self.exports.times if times is None else times
-        done = {e.load_date for e in self.history.visible_loads()}
-        for t in sorted(times):
-            if t not in done:
-                self.refresh(t)
+        replay_sources([self], times)
         return self.history
+
+
+def replay_sources(sources: list[PersonRefresh], times: list[datetime] | None = None) -> None:
+    """Refresh the exports of all sources in time order, skipping exports already captured."""
+    due = [(t, i) for i, source in enumerate(sources) for t in (source.exports.times if times is None else times)]
+    for t, i in sorted(due):
+        source = sources[i]
+        if len(sources) > 1:
+            source.reopen()
+        if not source.capture.is_loaded(t):
+            source.exports.keep_exclusions()
+            source.refresh(t)

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import replace
+from dataclasses import fields, replace
 from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,16 +12,16 @@ from pyspark.sql import functions as F
 from tidemark.functions.names import clean_name, display_name, has_reference
 from tidemark.functions.time import ntz
 from tidemark.operators import audit
-from tidemark.operators.changes import removals
+from tidemark.operators.changes import first_of_equal_texts, removals
 from tidemark.operators.dimension import PersonSources, exclusion_set
 from tidemark.operators.edit import update_rows
 from tidemark.operators.stamp import with_hash_texts
 from tidemark.operators.temporal import as_of, flag_current, lookup_keys, type2_intervals
 from tidemark.operators.validate import ExportRules, valid_rows
-from tidemark.plans.person_exports import PersonExports, PersonRefresh
+from tidemark.plans.person_exports import PersonExports, PersonRefresh, replay_sources
 from tidemark.sources.image import ImageTable
-from tidemark.sources.store import new_run_folder
-from tidemark.sources.tables import read_person_snapshot, read_table
+from tidemark.sources.store import HistoryTable, new_run_folder
+from tidemark.sources.tables import PERSON_SNAPSHOT_SCHEMA, read_declared, read_person_snapshot, read_table, table_path
 from tidemark.spec import PERSON_COLUMNS, PERSON_SPEC
 
 HISTORY_KEY = PERSON_SPEC.key_hash_column
@@ -123,13 +123,19 @@ def person_key_check(spark: SparkSession, folder: str, t: datetime | str | None
 # -- refreshes --------------------------------------------------------------------------------
 
 
+def _refresh(spark: SparkSession, folder: str, out: str | None) -> PersonRefresh:
+    """A refresh over exports that are split into folders first, so that each run reads its own."""
+    out = out or new_run_folder(spark, "person")
+    return PersonRefresh(spark, out, _exports(spark, folder).landed(f"{out}/exports"))
+
+
 def person_dimension_refresh(
     spark: SparkSession, folder: str, t: datetime | str | None = None, out: str | None = None
 ) -> DataFrame:
     """Refresh the exports before ``t``, then refresh ``t``; return what ``t`` appended."""
-    ex = _exports(spark, folder)
+    refresh = _refresh(spark, folder, out)
+    ex = refresh.exports
     t = _pick(ex.times, t, 1)
-    refresh = PersonRefresh(spark, out or new_run_folder(spark, "person"), ex)
     refresh.replay([u for u in ex.times if u < t])
     return refresh.refresh(t)
 
@@ -170,18 +176,36 @@ def person_extract_toggle(
     spark: SparkSession, folder: str, t: datetime | str | None = None, out: str | None = None
 ) -> DataFrame:
     """What readers get under the extract's stable name after the refresh of ``t``."""
-    ex = _exports(spark, folder)
+    refresh = _refresh(spark, folder, out)
+    ex = refresh.exports
     t = _pick(ex.times, t, 1)
-    refresh = PersonRefresh(spark, out or new_run_folder(spark, "person"), ex)
     refresh.replay([u for u in ex.times if u <= t])
     return refresh.published.read()
 
 
 def person_history_replay(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Run the daily refresh for every person export in time order."""
-    ex = _exports(spark, folder)
-    refresh = PersonRefresh(spark, out or new_run_folder(spark, "person"), ex)
-    return refresh.replay().read()
+    refresh = _refresh(spark, folder, out)
+    return first_of_equal_texts(refresh.replay().read(), refresh.exports.spec)
+
+
+def person_multi_source_history(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """One history for the people of two source systems, whose ids overlap but mean different people.
+
+    The second system delivers only people: no accounts, candidate records or exclusions.  The
+    source's name is part of the key, so that a load of one source never hides a version of the other.
+    """
+    out = out or new_run_folder(spark, "people")
+    main = PersonSources.from_folder(spark, folder)
+    branch = read_declared(spark, table_path(folder, "person_branch_snapshot"), PERSON_SNAPSHOT_SCHEMA)
+    none = {f.name: getattr(main, f.name).limit(0) for f in fields(main)}
+    refreshes = []
+    for name, sources in (("USPROD", main), ("EUPROD", PersonSources(**{**none, "person": branch}))):
+        spec = replace(PERSON_SPEC, source_name=name, key=("source_name", *PERSON_SPEC.key))
+        exports = PersonExports(sources, spec).landed(f"{out}/exports-{name}")
+        refreshes.append(PersonRefresh(spark, out, exports, extract=f"extract-{name}"))
+    replay_sources(refreshes)
+    return HistoryTable(spark, f"{out}/history").read()
 
 
 # -- temporal reads ----------------------------------------------------------------------------

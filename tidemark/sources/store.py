@@ -23,12 +23,14 @@ from __future__ import annotations
 
 import json
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 from datetime import datetime
 from functools import reduce
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -96,6 +98,7 @@ LOAD_LOG_SCHEMA = T.StructType(
         T.StructField("last_sk", T.LongType(), True),
         T.StructField("folder", T.StringType(), True),
         T.StructField("logged_at", T.TimestampNTZType(), True),
+        T.StructField("source_name", T.StringType(), True),
     ]
 )
 
@@ -106,6 +109,7 @@ META_SCHEMA = T.StructType(
         T.StructField("attributes", T.StringType(), False),
         T.StructField("hash_kind", T.StringType(), False),
         T.StructField("not_null", T.StringType(), False),
+        T.StructField("buckets", T.IntegerType(), False),
     ]
 )
 
@@ -118,6 +122,7 @@ class LoadEntry:
     first_sk: int | None
     last_sk: int | None
     folder: str
+    source_name: str | None = None
 
 
 class SpecMismatch(ValueError):
@@ -155,6 +160,7 @@ class HistoryTable:
     ) -> bool:
         """Create the empty table; an existing one is kept and checked, never replaced.
 
+        It gets as many buckets as the session has shuffle partitions.
         Returns True when the table was created by this call.
         """
         record = (",".join(key), ",".join(attributes), hash_kind)
@@ -170,7 +176,8 @@ class HistoryTable:
             T.StructField(f.name, f.dataType, f.name not in not_null) for f in schema.fields
         ]
         stored = T.StructType(fields)
-        self.meta.append([(stored.json(), *record, ",".join(not_null))])
+        buckets = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+        self.meta.append([(stored.json(), *record, ",".join(not_null), buckets)])
         self._meta_row = None
         return True
 
@@ -202,7 +209,7 @@ class HistoryTable:
         rows = self.entries()
         retired = {r["load_no"] for r in rows if r["action"] == "retired"}
         loads = [
-            LoadEntry(r["load_no"], r["load_date"], r["rows_written"], r["first_sk"], r["last_sk"], r["folder"])
+            LoadEntry(r["load_no"], r["load_date"], r["rows_written"], r["first_sk"], r["last_sk"], r["folder"], r["source_name"])
             for r in rows
             if r["action"] == "loaded" and r["load_no"] not in retired
         ]
@@ -220,32 +227,92 @@ class HistoryTable:
         return f"data/load_no={load_no}"
 
     # -- reading ------------------------------------------------------------------
-    def read(self, loads: list[LoadEntry] | None = None) -> DataFrame:
-        """The visible history (or the given loads) with the declared schema.
+    def _folders(self, loads: list[LoadEntry]) -> dict[str, Column | None]:
+        """The folders of the loads, each with the condition that picks their rows.
 
-        A clustered folder holds several loads; if not all of them are asked for,
-        its rows are picked by load time.
+        A clustered folder holds several loads; only if not all of them are asked for,
+        its rows are picked by source and load time.
         """
-        loads = self.visible_loads() if loads is None else loads
-        if not loads:
-            return self.spark.createDataFrame([], self.schema)
-        wanted: dict[str, set[datetime]] = {}
+        wanted: dict[str, set[tuple]] = {}
         for e in loads:
-            wanted.setdefault(e.folder, set()).add(e.load_date)
-        stored: dict[str, set[datetime]] = {}
+            wanted.setdefault(e.folder, set()).add((e.source_name, e.load_date))
+        stored: dict[str, set[tuple]] = {}
         for r in self.entries():
             if r["action"] == "loaded":
-                stored.setdefault(r["folder"], set()).add(r["load_date"])
-        read = lambda *folders: self.spark.read.schema(self.schema).parquet(*[f"{self.root}/{f}" for f in folders])
-        whole = sorted(f for f, times in wanted.items() if stored.get(f, times) <= times)
+                stored.setdefault(r["folder"], set()).add((r["source_name"], r["load_date"]))
+
+        def picked(loaded: set[tuple]) -> Column:
+            by_source: dict[str | None, list[Column]] = {}
+            for source, t in sorted(loaded, key=str):
+                by_source.setdefault(source, []).append(ntz(t))
+            named = lambda source: F.lit(True) if source is None else F.col("source_name") == source
+            return reduce(Column.__or__, [named(source) & F.col("load_date").isin(times) for source, times in by_source.items()])
+
+        return {f: None if stored.get(f, parts) <= parts else picked(parts) for f, parts in sorted(wanted.items())}
+
+    def read(self, loads: list[LoadEntry] | None = None) -> DataFrame:
+        """The visible history (or the given loads) with the declared schema."""
+        loads = self.visible_loads() if loads is None else loads
+        if not loads:
+            return self.spark.createDataFrame([], self.schema)
+        folders = self._folders(loads)
+        read = lambda *names: self.spark.read.schema(self.schema).parquet(*[f"{self.root}/{f}" for f in names])
+        whole = [f for f, condition in folders.items() if condition is None]
         parts = [read(*whole)] if whole else []
-        for folder in sorted(set(wanted) - set(whole)):
-            parts.append(read(folder).filter(F.col("load_date").isin([ntz(t) for t in sorted(wanted[folder])])))
+        parts += [read(f).filter(condition) for f, condition in folders.items() if condition is not None]
         return reduce(DataFrame.unionAll, parts)
 
+    @contextmanager
+    def in_buckets(self, loads: list[LoadEntry]) -> Iterator[DataFrame]:
+        """The rows of the given loads, for joins and groupings by key fingerprint that do not move them.
+
+        Spark knows buckets only from its catalog, so the folders are named there while the context
+        lasts; work on the rows must be done by then.  Joins on more columns than the key
+        fingerprint also keep the buckets where they are.
+        """
+        setting = "spark.sql.requireAllClusterKeysForCoPartition"
+        name, before = f"history_{uuid.uuid4().hex}", self.spark.conf.get(setting)
+        key, attr = self.hash_columns
+        columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in self.schema.fields)
+        folders = self._folders(loads)
+        path = lambda folder: f"{self.root}/{folder}".replace("'", "\\'")
+        self.spark.sql(
+            f"CREATE TABLE {name} ({columns}, _folder STRING) USING parquet OPTIONS (path '{path('data')}') PARTITIONED BY (_folder) "
+            f"CLUSTERED BY (`{key}`) SORTED BY (`{key}`, `{attr}`) INTO {self._meta()['buckets']} BUCKETS"
+        )
+        try:
+            self.spark.conf.set(setting, "false")
+            self.spark.sql(f"ALTER TABLE {name} ADD " + " ".join(f"PARTITION (_folder='{f}') LOCATION '{path(f)}'" for f in folders))
+            rows = self.spark.table(name)
+            for folder, condition in folders.items():
+                if condition is not None:
+                    rows = rows.filter((F.col("_folder") != folder) | condition)
+            yield rows.drop("_folder")
+        finally:
+            self.spark.conf.set(setting, before)
+            self.spark.sql(f"DROP TABLE {name}")  # the files stay: the table only names them
+
     # -- writing ------------------------------------------------------------------
+    @property
+    def hash_columns(self) -> tuple[str, str]:
+        """The key and the attribute fingerprint, a history's last two columns."""
+        return tuple(self.schema.names[-2:])
+
+    def write_rows(self, rows: DataFrame, folder: str) -> None:
+        """Write rows to a folder of the table, bucketed by key fingerprint and sorted in each bucket."""
+        key, attr = self.hash_columns
+        name, buckets = f"load_{uuid.uuid4().hex}", self._meta()["buckets"]
+        bucketed = rows.select(*self.schema.names).repartition(buckets, key).write.bucketBy(buckets, key).sortBy(key, attr)
+        bucketed.format("parquet").mode("overwrite").option("path", f"{self.root}/{folder}").saveAsTable(name)
+        self.spark.sql(f"DROP TABLE {name}")  # the files stay: the table only names them
+
     def stage(
-        self, rows: DataFrame, load_no: int, load_date: datetime, known: tuple[int, int | None, int | None] | None = None
+        self,
+        rows: DataFrame,
+        load_no: int,
+        load_date: datetime,
+        known: tuple[int, int | None, int | None] | None = None,
+        source_name: str | None = None,
     ) -> LoadEntry:
         """Write one load's rows to its folder; not visible until committed.
 
@@ -255,17 +322,16 @@ class HistoryTable:
         ``known`` gives them when the caller already has them.
         """
         folder = self.load_folder(load_no)
-        path = f"{self.root}/{folder}"
-        rows.select(*[f.name for f in self.schema.fields]).write.mode("overwrite").parquet(path)
+        self.write_rows(rows, folder)
         if known is not None:
-            return LoadEntry(load_no, load_date, known[0], known[1], known[2], folder)
+            return LoadEntry(load_no, load_date, *known, folder, source_name)
         stats = (
             self.spark.read.schema(self.schema)
-            .parquet(path)
+            .parquet(f"{self.root}/{folder}")
             .agg(F.count(F.lit(1)).alias("n"), F.min(self.schema.fields[0].name), F.max(self.schema.fields[0].name))
             .first()
         )
-        return LoadEntry(load_no, load_date, int(stats[0]), stats[1], stats[2], folder)
+        return LoadEntry(load_no, load_date, int(stats[0]), stats[1], stats[2], folder, source_name)
 
     def commit(self, loaded: list[LoadEntry], retired: list[int] = ()) -> None:
         """Publish staged loads and retire replaced ones in one log append."""
@@ -273,10 +339,10 @@ class HistoryTable:
         now = datetime.now().replace(microsecond=0)
         rows = []
         for i, load_no in enumerate(retired):
-            rows.append((start + i, "retired", load_no, None, None, None, None, None, now))
+            rows.append((start + i, "retired", load_no, None, None, None, None, None, now, None))
         start += len(rows)
         for i, e in enumerate(loaded):
-            rows.append((start + i, "loaded", e.load_no, e.load_date, e.rows_written, e.first_sk, e.last_sk, e.folder, now))
+            rows.append((start + i, "loaded", e.load_no, e.load_date, e.rows_written, e.first_sk, e.last_sk, e.folder, now, e.source_name))
         self.log.append(rows)
         self._entries = None
 

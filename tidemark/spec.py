@@ -13,7 +13,7 @@ class CaptureSpec:
     ``attributes`` are subsets of them.  The attribute order is part of the
     fingerprint, so it is recorded with the history table and a mismatch is
     refused.  ``unique_per_load`` says the source delivers at most one row per key
-    and load (after validation), which lets a load skip its in-batch de-duplication.
+    and load (after validation), as comparing with the latest version requires.
     """
 
     columns: tuple[str, ...]
