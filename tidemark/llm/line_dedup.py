@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import Window as W
 
-from tidemark.llm.columns import WORD, fingerprint, splittable, text_or_empty
+from tidemark.llm.columns import WORD, Stored, fingerprint, splittable, text_or_empty
 
 #: The low bits of an anchor's rank hold its position, so that of equal word groups the first one leads.
 _POSITION = (1 << 30) - 1
@@ -34,7 +34,10 @@ def _later(values: str, by: int) -> Column:
 
 
 def _spans(docs: DataFrame, min_words: int) -> DataFrame:
-    """``doc``, ``text_key``, ``first`` and ``last`` (starts of windows), ``anchor`` and ``content`` of every span."""
+    """``doc``, ``text_key``, ``first`` and ``last`` (starts of windows), ``anchor`` and ``content`` of every span.
+
+    Anchor and content together are a 128-bit fingerprint of the span's words.
+    """
     choices = 1
     while 3 * choices <= min_words:
         choices *= 2
@@ -63,7 +66,7 @@ def _spans(docs: DataFrame, min_words: int) -> DataFrame:
             first.alias("first"),
             (after - 1).alias("last"),
             F.get("groups", F.get("least", first).bitwiseAND(F.lit(_POSITION)).cast("int")).alias("anchor"),
-            fingerprint(F.slice("words", first + 1, after - first + min_words - 1)).alias("content"),
+            F.xxhash64(F.slice("words", first + 1, after - first + min_words - 1)).alias("content"),
         )
 
     return table.select("doc", "text_key", F.explode(F.transform("starts", span)).alias("s")).select("doc", "text_key", "s.*")
@@ -78,13 +81,14 @@ def repeated_runs(docs: DataFrame, doc: str = "doc_id", text: str = "text", min_
     """
     body = text_or_empty(text)
     rows = docs.select(F.col(doc).alias("doc"), F.xxhash64(body).alias("text_key"), body.alias("body"))
-    spans = _spans(rows, min_words).checkpoint()
+    stored = Stored(docs.sparkSession, "passages")
+    spans = stored(_spans(rows, min_words))
     place = F.struct("doc", "text_key", "first")
-    shared = spans.groupBy("anchor").agg(F.min(place).alias("low"), F.max(place).alias("high")).filter("low <> high").select("anchor")
-    matched = spans.join(splittable(shared), "anchor")
-    earliest = matched.groupBy("anchor", "content").agg(F.min(F.struct("doc", "text_key", "first", "last")).alias("low")).checkpoint()
-    lows = splittable(earliest.select("content", F.struct("low.doc", "low.text_key", "low.first").alias("low")))
-    copies = matched.join(lows, "content").filter(place > F.col("low")).select("doc", "text_key", "first", (F.col("last") + min_words - 1).alias("last"))
+    # copies of a span collapse before anything is grouped by anchor alone, however common the anchor is
+    low = F.min(F.struct("doc", "text_key", "first", "last")).alias("low")
+    earliest = stored(spans.groupBy("anchor", "content").agg(low, F.count("*").alias("n")))
+    repeated = earliest.filter("n > 1").select("anchor", "content", F.struct("low.doc", "low.text_key", "low.first").alias("low"))
+    copies = spans.join(repeated, ["anchor", "content"]).filter(place > F.col("low")).select("doc", "text_key", "first", (F.col("last") + min_words - 1).alias("last"))
 
     varied = earliest.groupBy("anchor").agg(F.count("*").alias("n")).filter("n > 1").select("anchor")
     open_spans = earliest.join(splittable(varied), "anchor").groupBy("low.doc", "low.text_key").agg(F.collect_set(F.struct("low.first", "low.last")).alias("spans"))
@@ -93,7 +97,7 @@ def repeated_runs(docs: DataFrame, doc: str = "doc_id", text: str = "text", min_
     window = lambda i: F.struct(i.alias("first"), fingerprint(F.slice("words", i + 1, min_words)).alias("content"))
     starts = F.flatten(F.transform("spans", lambda s: F.sequence(s["first"], s["last"])))
     hashed = texts.select("doc", "text_key", starts.alias("starts"), F.explode(F.array(_word_hashes(F.col("body")))).alias("words"))
-    windows = hashed.select("doc", "text_key", F.explode(F.transform("starts", window)).alias("w")).select("doc", "text_key", "w.*").checkpoint()
+    windows = stored(hashed.select("doc", "text_key", F.explode(F.transform("starts", window)).alias("w")).select("doc", "text_key", "w.*"))
     again = windows.groupBy("content").agg(F.min(place).alias("low"), F.max(place).alias("high")).filter("low <> high").select("content", "low")
     single = windows.join(splittable(again), "content").filter(place > F.col("low")).select("doc", "text_key", "first", (F.col("first") + min_words - 1).alias("last"))
 
