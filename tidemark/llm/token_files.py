@@ -24,8 +24,8 @@ from tokenizers import Tokenizer
 from tidemark.llm.totals import totals_before
 from tidemark.llm.word_hashes import row_slices
 
-#: The most words whose ids a Python worker remembers, about 300 MB.
-_REMEMBERED = 1 << 21
+#: The most words whose ids a Python worker remembers, about 160 MB.
+_REMEMBERED = 1 << 20
 _TOGETHER = 16
 _SLICE = 1 << 20
 #: A single mark that ends a word.  Set apart, it leaves fewer different words.
