@@ -302,7 +302,7 @@ class HistoryTable:
         """Write rows to a folder of the table, bucketed by key fingerprint and sorted in each bucket."""
         key, attr = self.hash_columns
         name, buckets = f"load_{uuid.uuid4().hex}", self._meta()["buckets"]
-        bucketed = rows.select(*self.schema.names).repartition(buckets, key).write.bucketBy(buckets, key).sortBy(key, attr)
+        bucketed = rows.select(*self.schema.names).repartition(key).write.bucketBy(buckets, key).sortBy(key, attr)
         bucketed.format("parquet").mode("overwrite").option("path", f"{self.root}/{folder}").saveAsTable(name)
         self.spark.sql(f"DROP TABLE {name}")  # the files stay: the table only names them
 
