@@ -1,13 +1,14 @@
 """Mixing sources to target sizes and dealing the result out to shards.
 
-1. Every source is put in a random order that follows from a hash.  Its target cuts that order:
-   a source may be taken in part, whole, or again from its start.
-2. What is taken is cut into blocks of about equal size.
+1. Every source is put in a random order that follows from a hash and cut into blocks of equal size,
+   again from its start after its end.
+2. The target gives each source a quota of whole blocks.
 3. A tree halves the range of shards again and again.  At each node a multivariate
    hypergeometric draw says how many blocks of each source go to the left half, as if all blocks had
    been shuffled together.  A shard finds its own share by walking down from the root; the draws
    depend on the node alone, so no task needs to know the others.
-4. Blocks are disjoint, so each goes to one shard, where documents are ordered by another hash.
+4. A shard draws its blocks from a permutation of the quota.  They are disjoint, and a block that no
+   shard draws is not in the mix.  Inside a shard, documents are ordered by another hash.
 """
 
 from __future__ import annotations
@@ -60,6 +61,12 @@ def shard_blocks(shard: int, shards: int, blocks: list[int], seed: int) -> tuple
     return first, count
 
 
+def permuted(places: np.ndarray, n: int, seed: int) -> np.ndarray:
+    """Where the given places of 0 to ``n - 1`` go in a permutation that needs no table."""
+    step = next(k for k in range(int(n * 0.618) + 1 + seed % 7, 2 * n + 9) if math.gcd(k, n) == 1)
+    return (places * step + seed) % n
+
+
 def _joined(rows: DataFrame, small: DataFrame, n: int, keys: list[str]) -> DataFrame:
     return rows.join(F.broadcast(small) if n <= MAX_BROADCAST_ROWS else splittable(small), keys)
 
@@ -105,18 +112,19 @@ def mix(
     inside = W.partitionBy("number", "bucket").orderBy("place").rowsBetween(W.unboundedPreceding, W.currentRow)
     placed = _joined(rows, offsets, buckets * len(known), ["number", "bucket"]).withColumn("middle", F.col("offset") + F.sum("size").over(inside) - F.col("size") / 2)
 
-    turns = F.sequence(F.lit(0), F.ceil(F.col("target") / F.col("whole")).cast("int"))
-    taken = placed.withColumn("turn", F.explode(turns)).withColumn("at", F.col("turn") * F.col("whole") + F.col("middle")).filter("at < target")
-    last = F.get(F.array(*[F.lit(b) for b in blocks]), F.col("number")) - 1
-    taken = taken.withColumn("block", F.least(F.floor(F.col("at") / block_size).cast("int"), last))
+    turns = F.sequence(F.lit(0), F.ceil(F.col("target") / F.col("whole")).cast("int") - 1)
+    again = placed.withColumn("turn", F.explode(turns)).withColumn("at", F.col("turn") * F.col("whole") + F.col("middle"))
+    quota = F.get(F.array(*[F.lit(b) for b in blocks]), F.col("number"))
+    offered = again.withColumn("block", F.floor(F.col("at") * quota / F.col("target")).cast("int"))
 
     def leaves(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
             for shard in frame["id"]:
                 first, count = shard_blocks(int(shard), shards, blocks, seed)
-                yield pd.DataFrame({"shard": int(shard), "number": np.repeat(np.arange(len(blocks)), count), "block": np.concatenate([np.arange(a, a + n) for a, n in zip(first, count)])})
+                drawn = [permuted(np.arange(a, a + n), quota, seed + i) for i, (a, n, quota) in enumerate(zip(first, count, blocks))]
+                yield pd.DataFrame({"shard": int(shard), "number": np.repeat(np.arange(len(blocks)), count), "block": np.concatenate(drawn)})
 
     dealt = spark.range(shards).mapInPandas(leaves, "shard int, number int, block int")
     order = F.xxhash64(F.lit(seed + 1), F.col("place"), F.col("turn")).alias("shard_order")
-    mixed = _joined(taken, dealt, sum(blocks), ["number", "block"])
+    mixed = _joined(offered, dealt, sum(blocks), ["number", "block"])
     return mixed.select(*[F.col("row")[c].alias(c) for c in columns if c not in ("shard", "shard_order")], "shard", order)

@@ -89,7 +89,7 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     ``held_out`` marks the fifth whose labels and texts were not learned from.
     """
     docs = _table(spark, folder, "documents").select("doc_id", "text")
-    held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 5 == 0, F.lit(False))
     model = toxicity.train(docs.filter(~held_out), _table(spark, folder, "labels").filter(~held_out))
     scored = toxicity.score(docs, model).withColumnRenamed("toxicity", "score")
     return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
@@ -115,12 +115,13 @@ def source_targets(docs: DataFrame, source: str, size: str, scale: float = 1.5)
 
 
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
-    """How many words of every document the mix of all sources takes."""
-    docs = _table(spark, folder, "documents").select("doc_id", "source", word_count(text_or_empty("text")).alias("size")).checkpoint()
+    """How many words of every document the shards of the mix hold; ids may be null or repeat."""
+    sized = _table(spark, folder, "documents").select("doc_id", "source", word_count(text_or_empty("text")).alias("size"))
+    docs = sized.withColumn("row", F.monotonically_increasing_id()).checkpoint()
     targets = source_targets(docs, "source", "size")
-    taken = mixing.mix(docs, targets, "source", "size", "doc_id").groupBy("doc_id").agg(F.sum("size").alias("taken"))
+    taken = mixing.mix(docs, targets, "source", "size", "doc_id").groupBy("row").agg(F.sum("size").alias("taken"))
     of_source = docs.join(F.broadcast(targets) if targets.count() <= mixing.MAX_BROADCAST_ROWS else targets, docs["source"].eqNullSafe(targets["source"]))
-    joined = of_source.join(taken, "doc_id", "left")
+    joined = of_source.join(taken, "row", "left")
     return joined.select("doc_id", "size", "source_size", "target", F.coalesce("taken", F.lit(0)).cast("long").alias("taken"))
 
 

@@ -2,8 +2,8 @@
 
 An access identifier, a long hexadecimal key or an assignment such as ``token = ...`` is a
 secret by itself.  An address, an account name or a random-looking string is not; it is
-reported only where complementary parts of one credential stand close together in the same
-paragraph: something that identifies, something secret, or the endpoint that they open.
+reported only where complementary parts of one credential stand in the same paragraph, on
+request also close together: something that identifies, something secret, or the endpoint that they open.
 """
 
 from __future__ import annotations
@@ -64,11 +64,11 @@ def find_parts(docs: DataFrame, text: str = "text", keep: tuple[str, ...] = ())
     return found.select(*keep, "text_key", "certain", "weak", F.when(F.size("weak") > 0, F.transform(_spans(F.col("_body"), r"\n\s*\n", "assign"), lambda s: s["start"])).alias("breaks"))
 
 
-def link_parts(parts: DataFrame, doc: str, within: int = 200) -> DataFrame:
-    """The weak spans with at most ``within`` characters between them and a complementary part.
+def link_parts(parts: DataFrame, doc: str, within: int | None = None) -> DataFrame:
+    """The weak spans with a complementary part in their paragraph, at most ``within`` characters away if given.
 
-    ``doc``, ``text_key`` and ``linked``, the array of those spans.  The length of the parts does
-    not count.  The interval join runs as running windows, over the ends of earlier parts and the
+    ``doc``, ``text_key`` and ``linked``, the array of those spans.  The distance counts from the end of
+    one part to the start of the next.  The interval join runs as running windows, over the ends of earlier parts and the
     starts of later ones, so its work grows with the number of parts and not with the number of pairs.
     """
     scope = F.coalesce(F.size(F.filter("breaks", lambda b: b < F.col("part.start"))), F.lit(0))
@@ -83,6 +83,8 @@ def link_parts(parts: DataFrame, doc: str, within: int = 200) -> DataFrame:
     later = group.orderBy(start.desc()).rangeBetween(W.unboundedPreceding, W.currentRow)
 
     def close(role: str) -> Column:
+        if within is None:
+            return (F.col("role") != role) & F.max(F.col("role") == role).over(group)
         before = F.max(F.when(F.col("role") == role, end)).over(earlier) >= start - within
         after = F.min(F.when(F.col("role") == role, start)).over(later) <= end + within
         return (F.col("role") != role) & (F.coalesce(before, F.lit(False)) | F.coalesce(after, F.lit(False)))
@@ -92,7 +94,7 @@ def link_parts(parts: DataFrame, doc: str, within: int = 200) -> DataFrame:
     return linked.groupBy(doc, "text_key").agg(F.collect_list("part").alias("linked"))
 
 
-def scan_secrets(docs: DataFrame, doc: str = "doc_id", text: str = "text", within: int = 200) -> DataFrame:
+def scan_secrets(docs: DataFrame, doc: str = "doc_id", text: str = "text", within: int | None = None) -> DataFrame:
     """One row for each row of ``docs``: ``doc``, the ``certain`` spans and the ``linked`` weak ones.
 
     Spans are (start, kind, end): code points, end exclusive, and an index into KINDS.  Null
