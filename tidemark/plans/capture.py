@@ -9,6 +9,7 @@ exact history (surrogate keys included) that loading them one by one produces.
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from dataclasses import replace
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -84,6 +85,7 @@ class ChangeCapture:
         return self.spec.first_sk if top is None else top + 1
 
     def _stage(self, extract: DataFrame, base: list[LoadEntry], load_date: datetime, load_no: int, start: int) -> LoadEntry:
+        base = base + self.history.archived_loads()
         # The delta feeds both the bucket counts and the numbered rows: compute it once.
         if base:
             with self.history.in_buckets(base) as stored:
@@ -132,6 +134,21 @@ class ChangeCapture:
                 self.load(extract_for(t), t)
         return self.history
 
+    def _unarchive(self) -> None:
+        archived, next_no = self.history.archived_loads(), self.history.next_load_no()
+        if archived:
+            back = [replace(e, load_no=next_no + i) for i, e in enumerate(archived)]
+            self.history.commit(back, retired=[e.load_no for e in archived])
+
+    def withdraw(self, t: datetime, extract_for: Callable[[datetime], DataFrame]) -> list[LoadEntry]:
+        """Take the load of export ``t`` back out and redo the later ones; return those.
+
+        A version first seen in ``t`` moves to the next export that holds it.  An export that is not
+        loaded changes nothing, and a withdrawn one can be loaded again by :meth:`rebuild_from`.
+        """
+        times = [e.load_date for e in self._own_loads()]
+        return self.rebuild_from(t, [u for u in times if u != t], extract_for) if t in times else []
+
     def rebuild_from(self, t: datetime, load_times: Sequence[datetime], extract_for: Callable[[datetime], DataFrame]) -> list[LoadEntry]:
         """Take in a late export ``t``: redo every load from ``t`` onward.
 
@@ -139,8 +156,10 @@ class ChangeCapture:
         under new load numbers, each compared with the kept loads plus the redone
         ones before it; then a single log entry retires the replaced loads and
         publishes the new ones, so readers switch from the old history to the
-        repaired one in one step.
+        repaired one in one step.  Archived versions return to the history first, as one of them
+        can become current again.
         """
+        self._unarchive()
         visible = self.history.visible_loads()
         retired = [e.load_no for e in self._own_loads() if e.load_date >= t]
         kept = [e for e in visible if e.load_no not in retired]

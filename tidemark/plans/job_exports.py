@@ -125,3 +125,8 @@ class JobLoader:
         loaded = [e.load_date for e in self.history.visible_loads()]
         self.capture.rebuild_from(t, sorted(set(loaded) | {t}), self.validated_extract)
         return self.history
+
+    def withdraw(self, t: datetime) -> HistoryTable:
+        """Take a faulty export back out, also from under later loads."""
+        self.capture.withdraw(t, self.validated_extract)
+        return self.history

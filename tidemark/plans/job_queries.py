@@ -37,7 +37,8 @@ from tidemark.operators.temporal import (
 from tidemark.operators.validate import constraint_counts, quarantine
 from tidemark.plans.capture import ChangeCapture
 from tidemark.plans.job_exports import JobExports, JobLoader
-from tidemark.plans.layout import cluster_history, compact_history, rehash_history
+from tidemark.plans.layout import archive_history, cluster_history, compact_history, rehash_history, stored_as_of
+from tidemark.plans.load_summaries import LoadSummaries
 from tidemark.sources.exports import land_exports
 from tidemark.sources.image import ImageTable
 from tidemark.sources.store import HistoryTable, new_run_folder
@@ -162,6 +163,20 @@ def job_history_late_export_rebuild(
     return loader.take_in_late(t).read()
 
 
+def job_export_withdrawal(
+    spark: SparkSession, folder: str, t: datetime | str | None = None, out: str | None = None
+) -> DataFrame:
+    """The job history after the faulty export ``t`` (default: the third) was taken back out.
+
+    All exports are loaded first.  The loads after ``t`` are redone without it and published in one switch.
+    """
+    loader = _loader(spark, folder, out)
+    loader.replay()
+    if t is not None or len(loader.exports.times) > 2:
+        loader.withdraw(_pick(loader.exports.times, t, 2))
+    return loader.history.read()
+
+
 def job_first_two_loads_flagged(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Load the two earliest exports and flag the current version of every key."""
     ex = _exports(spark, folder)
@@ -191,10 +206,17 @@ def job_current_versions(spark: SparkSession, folder: str, stored: str | None =
     return flag_current(_history(spark, folder, stored))
 
 
-def job_state_as_of(spark: SparkSession, folder: str, at: datetime | str | None = None) -> DataFrame:
-    """Job versions current at ``at`` (default: the middle export time)."""
+def job_state_as_of(
+    spark: SparkSession, folder: str, at: datetime | str | None = None, stored: str | None = None
+) -> DataFrame:
+    """Job versions current at ``at`` (default: the middle export time).
+
+    Of a stored history, the files of later loads are not opened.
+    """
     ex = _exports(spark, folder)
     at = _pick(ex.times, at, len(ex.times) // 2)
+    if stored:
+        return stored_as_of(HistoryTable(spark, stored), at)
     return as_of(ex.history([t for t in ex.times if t <= at]), at)
 
 
@@ -451,6 +473,19 @@ def approx_version_lifetime_quantiles(
     )
 
 
+def approx_changed_jobs_by_load_range(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Estimates of how many different jobs were captured in each span of loads.
+
+    Every load leaves a small summary of its keys; the spans are answered from those.
+    """
+    loader = _loader(spark, folder, out)
+    summaries = LoadSummaries(loader.history, "job_id")
+    for t in loader.exports.times:
+        loader.load(t)
+        summaries.update()
+    return summaries.distinct_keys_by_span().withColumnRenamed("est_keys", "est_jobs")
+
+
 # -- storage layouts --------------------------------------------------------------------------
 
 
@@ -484,6 +519,21 @@ def job_history_compaction(spark: SparkSession, folder: str, out: str | None = N
     return history.read()
 
 
+def job_history_archive(
+    spark: SparkSession, folder: str, until: datetime | str | None = None, out: str | None = None
+) -> DataFrame:
+    """The job history after versions replaced by ``until`` (default: the fourth export) went to the archive.
+
+    ``tier`` says where a row is: 'archive' or 'live'.
+    """
+    loader = _loader(spark, folder, out)
+    history = loader.replay()
+    if until is not None or len(loader.exports.times) > 3:
+        archive_history(history, _pick(loader.exports.times, until, 3))
+    live = history.read().withColumn("tier", F.lit("live"))
+    return live.unionByName(history.read(history.archived_loads()).withColumn("tier", F.lit("archive")))
+
+
 def job_history_rehash(spark: SparkSession, folder: str, untracked: str = "attr_5", out: str | None = None) -> DataFrame:
     """The stored job history after the column ``untracked`` is no longer compared.
 

@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tidemark.functions.fingerprint import attr_fingerprint
+from tidemark.functions.time import ntz
+from tidemark.operators.temporal import as_of, type2_intervals
 from tidemark.sources.store import HistoryTable, LoadEntry, MetaLog
 from tidemark.spec import CaptureSpec
 
@@ -23,6 +25,11 @@ COMPACTION_SCHEMA = T.StructType(
 )
 
 
+def stored_as_of(history: HistoryTable, at: datetime) -> DataFrame:
+    """The rows current at ``at``.  The load log names the files to read: those of later loads stay closed."""
+    return as_of(history.read(history.visible_loads(at)), at, history.hash_columns[0])
+
+
 def _rewrite(history: HistoryTable, loads: list[LoadEntry], rows: DataFrame) -> list[LoadEntry]:
     """Write the loads' rows, sorted within a key, to one new folder that readers do not see yet."""
     next_no = history.next_load_no()
@@ -72,6 +79,38 @@ def compact_history(history: HistoryTable) -> tuple[int, int]:
     return before, after
 
 
+def _loads_in(history: HistoryTable, folder: str, loads: list[LoadEntry], next_no: int) -> list[LoadEntry]:
+    """Log entries, numbered from ``next_no``, for those of ``loads`` that have rows in ``folder``."""
+    rows = history.spark.read.schema(history.schema).parquet(f"{history.root}/{folder}")
+    counts = {(r["source_name"], r["load_date"]): r["count"] for r in rows.groupBy("source_name", "load_date").count().collect()}
+    known = {e: sum(n for (source, t), n in counts.items() if t == e.load_date and e.source_name in (None, source)) for e in loads}
+    return [replace(e, load_no=next_no + i, folder=folder, rows_written=n) for i, (e, n) in enumerate(known.items())]
+
+
+def archive_history(history: HistoryTable, until: datetime) -> int:
+    """Move the versions that were replaced by ``until`` to the archive; return how many moved.
+
+    What stays gives the same states from ``until`` on.  Loads go on comparing with the archive, so a
+    key that returns to an archived version is not captured again.  Both parts are written
+    first and then swapped in by one log entry: a move that stops before it has changed nothing.
+    Loads after ``until`` are neither read nor rewritten.
+    """
+    loads = history.visible_loads(until)
+    key, _ = history.hash_columns
+    dated = type2_intervals(history.read(loads), key).withColumn("replaced", F.coalesce(F.col("terminate_date") <= ntz(until), F.lit(False)))
+    dated = dated.checkpoint()
+    moved = dated.filter("replaced").count()
+    if moved:
+        next_no = history.next_load_no()
+        folders = [f"data/{part}-{next_no}" for part in ("live", "archive")]
+        for folder, condition in zip(folders, ("not replaced", "replaced")):
+            history.write_rows(dated.filter(condition), folder)
+        live = _loads_in(history, folders[0], loads, next_no)
+        archived = [e for e in _loads_in(history, folders[1], loads, next_no + len(live)) if e.rows_written]
+        history.commit(live, [e.load_no for e in loads], archived)
+    return moved
+
+
 def rehash_history(history: HistoryTable, root: str, spec: CaptureSpec) -> HistoryTable:
     """Copy a history to the folder ``root`` with fingerprints over the attributes of ``spec``.
 

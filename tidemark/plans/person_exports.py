@@ -45,11 +45,16 @@ CAPTURE_OBJECT = "person_change_capture"
 
 
 class PersonExports:
-    """All person exports, with the dimension each refresh builds from them."""
+    """All person exports, with the dimension each refresh builds from them.
 
-    def __init__(self, sources: PersonSources, spec: CaptureSpec = PERSON_SPEC):
+    With ``dated_listings`` an export sees only the do-not-rehire listings made by its own time;
+    those without a time always count.
+    """
+
+    def __init__(self, sources: PersonSources, spec: CaptureSpec = PERSON_SPEC, dated_listings: bool = False):
         self.sources = sources
         self.spec = spec
+        self.dated_listings = dated_listings
         self._times: list[datetime] | None = None
         self._exclusions: DataFrame | None = None
         self._extracts: DataFrame | None = None
@@ -60,7 +65,7 @@ class PersonExports:
 
     def landed(self, path: str) -> PersonExports:
         """The same exports split into a folder each, for jobs that refresh one after the other."""
-        return PersonExports(replace(self.sources, person=land_exports(self.sources.person, path)), self.spec)
+        return PersonExports(replace(self.sources, person=land_exports(self.sources.person, path)), self.spec, self.dated_listings)
 
     @property
     def times(self) -> list[datetime]:
@@ -75,7 +80,7 @@ class PersonExports:
 
     def keep_exclusions(self) -> None:
         """Checkpoint the exclusions for jobs that refresh several exports: the joins behind them run once."""
-        if self._exclusions is None:
+        if self._exclusions is None and not self.dated_listings:
             self._exclusions = exclusion_set(self.sources).checkpoint()
 
     def people(self, t: datetime | None = None) -> DataFrame:
@@ -84,7 +89,12 @@ class PersonExports:
         return p if t is None else rows_of_export(p, t)
 
     def enriched(self, t: datetime | None = None) -> DataFrame:
-        return enrich_people(self.people(t), self.sources, self.exclusions())
+        if not self.dated_listings:
+            return enrich_people(self.people(t), self.sources, self.exclusions())
+        if t is None:
+            raise ValueError("dated listings are looked up for one export at a time")
+        listed = self.sources.ineligible.filter(F.col("listed_at").isNull() | (F.col("listed_at") <= ntz(t)))
+        return enrich_people(self.people(t), self.sources, exclusion_set(replace(self.sources, ineligible=listed)))
 
     def business(self, t: datetime | None = None) -> DataFrame:
         return person_dimension(self.enriched(t))

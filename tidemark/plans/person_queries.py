@@ -20,6 +20,7 @@ from tidemark.operators.temporal import as_of, flag_current, lookup_keys, type2_
 from tidemark.operators.validate import ExportRules, valid_rows
 from tidemark.plans.person_exports import PersonExports, PersonRefresh, replay_sources
 from tidemark.sources.image import ImageTable
+from tidemark.plans.takeover import take_over_history
 from tidemark.sources.store import HistoryTable, new_run_folder
 from tidemark.sources.tables import PERSON_SNAPSHOT_SCHEMA, read_declared, read_person_snapshot, read_table, table_path
 from tidemark.spec import PERSON_COLUMNS, PERSON_SPEC
@@ -189,6 +190,22 @@ def person_history_replay(spark: SparkSession, folder: str, out: str | None = No
     return first_of_equal_texts(refresh.replay().read(), refresh.exports.spec)
 
 
+def person_history_dated_listings(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """The person history in which every refresh knows only the do-not-rehire listings made by then.
+
+    So it records when a person became barred: a listing between two exports gives them a new version.
+    """
+    out = out or new_run_folder(spark, "person")
+    exports = PersonExports(PersonSources.from_folder(spark, folder), dated_listings=True)
+    return PersonRefresh(spark, out, exports.landed(f"{out}/exports")).replay().read()
+
+
+def person_history_takeover(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """The person history of an older loader (``person_history_store``), repaired so that refreshes can continue it."""
+    old = read_table(spark, folder, "person_history_store")
+    return take_over_history(old, out or new_run_folder(spark, "person"), PERSON_SPEC).read()
+
+
 def person_multi_source_history(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """One history for the people of two source systems, whose ids overlap but mean different people.
 

@@ -204,17 +204,24 @@ class HistoryTable:
         self._entries = None
         self._meta_row = None
 
-    def visible_loads(self) -> list[LoadEntry]:
-        """Loads whose rows readers see, in load order."""
+    def _standing(self, action: str) -> list[LoadEntry]:
         rows = self.entries()
         retired = {r["load_no"] for r in rows if r["action"] == "retired"}
         loads = [
             LoadEntry(r["load_no"], r["load_date"], r["rows_written"], r["first_sk"], r["last_sk"], r["folder"], r["source_name"])
             for r in rows
-            if r["action"] == "loaded" and r["load_no"] not in retired
+            if r["action"] == action and r["load_no"] not in retired
         ]
         return sorted(loads, key=lambda e: (e.load_date, e.load_no))
 
+    def visible_loads(self, until: datetime | None = None) -> list[LoadEntry]:
+        """Loads whose rows readers see, in load order, up to the load time ``until``."""
+        return [e for e in self._standing("loaded") if until is None or e.load_date <= until]
+
+    def archived_loads(self) -> list[LoadEntry]:
+        """Parts of loads that were moved to the archive: loads compare with them, readers skip them."""
+        return self._standing("archived")
+
     def next_load_no(self) -> int:
         return max((r["load_no"] for r in self.entries()), default=0) + 1
 
@@ -333,16 +340,17 @@ class HistoryTable:
         )
         return LoadEntry(load_no, load_date, int(stats[0]), stats[1], stats[2], folder, source_name)
 
-    def commit(self, loaded: list[LoadEntry], retired: list[int] = ()) -> None:
-        """Publish staged loads and retire replaced ones in one log append."""
+    def commit(self, loaded: list[LoadEntry], retired: list[int] = (), archived: list[LoadEntry] = ()) -> None:
+        """Publish staged loads, archive others and retire replaced ones in one log append."""
         start = max((r["entry_no"] for r in self.entries()), default=0) + 1
         now = datetime.now().replace(microsecond=0)
         rows = []
         for i, load_no in enumerate(retired):
             rows.append((start + i, "retired", load_no, None, None, None, None, None, now, None))
         start += len(rows)
-        for i, e in enumerate(loaded):
-            rows.append((start + i, "loaded", e.load_no, e.load_date, e.rows_written, e.first_sk, e.last_sk, e.folder, now, e.source_name))
+        standing = [("loaded", e) for e in loaded] + [("archived", e) for e in archived]
+        for i, (action, e) in enumerate(standing):
+            rows.append((start + i, action, e.load_no, e.load_date, e.rows_written, e.first_sk, e.last_sk, e.folder, now, e.source_name))
         self.log.append(rows)
         self._entries = None
 
