@@ -51,6 +51,40 @@ def test_near_duplicates_of_odd_rows(spark):
     assert near_duplicates.near_duplicate_groups(docs.limit(0)).count() == 0
 
 
+def _overlap(a, b, width=5):
+    """Weighted Jaccard similarity of the word shingles, counted plainly."""
+    a, b = (Counter(tuple(w[i : i + width]) for i in range(len(w) - width + 1)) for w in (a.split(), b.split()))
+    return (a & b).total() / (a | b).total()
+
+
+def test_no_link_is_lost_in_a_template_family(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "BLOCK_BYTES", 40_000)  # many blocks in a bucket
+    draw = np.random.default_rng(11)
+    template = " ".join(draw.choice(WORDS, 300)).split()
+    texts = []
+    for i in range(300):  # invented fillings of one template: most pairs lie just below 0.8
+        words = list(template)
+        for k in draw.choice(60, 3 + i % 4, replace=False):
+            words[5 * k] = f"fill{i}x{k}"
+        texts.append(" ".join(words))
+    other = _texts(1, 12)[0]
+    texts += [other, f"{other} more"]  # a bucket of its own, done long before the family's
+    top = list(range(len(texts)))
+
+    def root(i):
+        while top[i] != i:
+            i = top[i]
+        return i
+
+    links = [(i, j) for i in range(len(texts)) for j in range(i) if _overlap(texts[i], texts[j]) >= 0.8]
+    for i, j in links:
+        a, b = sorted((root(i), root(j)))
+        top[b] = a
+    got = near_duplicates.near_duplicate_groups(spark.createDataFrame([(i, t, None, None) for i, t in enumerate(texts)], SCHEMA))
+    assert 50 < len(links) < 20_000 and len({root(i) for i in top}) > 1
+    assert {r.doc_id: r.group_id for r in got.collect()} == {i: root(i) for i in range(len(texts))}
+
+
 def test_different_texts_stay_whatever_their_ids(spark):
     a, b, c, d, e = _texts(5, 7)
     near = e.replace(e.split()[40], "changed", 1)

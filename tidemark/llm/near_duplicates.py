@@ -7,8 +7,10 @@
    compared with all the rest: in a family of copies that is the common original.  What it links
    leaves the search; the most central of the others comes next, and so on until a round finds
    no new link.
-4. A comparison is exact: the overlap of both shingle multisets.
-5. Links are merged into groups by passing on the smallest label.
+4. What a bucket still holds in different groups is then compared in full, block by block, so that
+   no pair in a bucket stays uncompared unless its texts are in one group already.
+5. A comparison is exact: the overlap of both shingle multisets.
+6. Links are merged into groups by passing on the smallest label; later rounds merge whole groups.
 """
 
 from __future__ import annotations
@@ -25,6 +27,8 @@ from tidemark.llm.columns import Stored, fingerprint, splittable, text_or_empty
 from tidemark.llm.word_hashes import WordHasher, mix, row_slices
 
 BANDS, ROWS = 24, 5
+#: About how many bytes of multisets a block of a bucket holds.
+BLOCK_BYTES = 1 << 20
 _NODE = "struct<a:bigint,b:bigint>"
 
 
@@ -96,12 +100,76 @@ def merge_labels(links: DataFrame, stored: Stored) -> DataFrame:
             return labels
 
 
+def _least_agreement(least: float) -> float:
+    """The share of equal signature slots below which two texts are taken to be less similar than ``least``.
+
+    It lies five standard deviations down: one similar pair in three million falls below it.
+    """
+    return least - 5 * (least * (1 - least) / (BANDS * ROWS)) ** 0.5
+
+
+def _compared_blocks(least: float):
+    """Arrow function: the nodes of two blocks (or of one) to the similar pairs between them."""
+
+    def run(rows: pa.Table) -> pa.Table:
+        signs = np.frombuffer(b"".join(rows["sign"].to_pylist()), np.uint16).reshape(-1, BANDS * ROWS)
+        bags = [np.frombuffer(b, np.uint64) for b in rows["bag"].to_pylist()]
+        label = rows["label"].combine_chunks()
+        a, b = (label.field(k).to_numpy() for k in (0, 1))
+        in_first = rows["in_first"].to_numpy()
+        left = np.flatnonzero(in_first)
+        right = left if in_first.all() else np.flatnonzero(~in_first)
+        agree = np.zeros((len(left), len(right)), np.uint8)
+        for slot in signs.T:
+            agree += slot[left][:, None] == slot[right][None, :]
+        apart = (a[left][:, None] != a[right][None, :]) | (b[left][:, None] != b[right][None, :])
+        near = apart & (agree >= _least_agreement(least) * BANDS * ROWS)
+        if right is left:
+            near = np.triu(near)
+        links = [(left[i], right[j]) for i, j in np.argwhere(near) if similarity(bags[left[i]], bags[right[j]]) >= least]
+        ends = np.array(links, np.int64).reshape(-1, 2)
+        node = rows["node"].combine_chunks()
+        return pa.table({"left": node.take(pa.array(ends[:, 0])), "right": node.take(pa.array(ends[:, 1]))})
+
+    return run
+
+
+def _remaining_links(members: DataFrame, signs: DataFrame, bags: DataFrame, least: float) -> DataFrame:
+    """Similar pairs (left, right) of nodes that share a bucket but are in different groups.
+
+    A large group fills blocks of its own, which are not compared with each other; small groups share blocks.
+    """
+    sized = members.select("key", "node", "label").join(bags.select("node", F.octet_length("bag").alias("bytes")), "node")
+    of_label = sized.groupBy("key", "label").agg(F.sum("bytes").alias("bytes"))
+    small = F.col("bytes") < BLOCK_BYTES
+    mixed = of_label.groupBy("key").agg(F.count("*").alias("labels"), F.sum(F.when(small, F.col("bytes"))).alias("shared")).filter("labels > 1")
+    labels = of_label.join(splittable(mixed), "key").select("key", "label", F.when(~small, F.col("label")).alias("own"), "bytes", "shared")
+    parts = lambda size: 1 + F.floor(size / BLOCK_BYTES)
+    place = F.when(F.col("own").isNull(), F.pmod(F.xxhash64("label"), parts(F.col("shared")))).otherwise(F.pmod(F.xxhash64("node"), parts(F.col("bytes"))))
+    placed = members.select("key", "node", "label").join(splittable(labels), ["key", "label"]).select("key", "node", "label", F.struct("own", place.alias("part")).alias("block"))
+    blocks = placed.groupBy("key").agg(F.collect_set("block").alias("blocks"))
+    others = F.filter("blocks", lambda o: o["own"].isNull() | ~o["own"].eqNullSafe(F.col("block.own")))
+    sent = placed.join(splittable(blocks), "key").select("key", "node", "label", "block", F.explode(others).alias("other"))
+    paired = sent.select("key", F.least("block", "other").alias("first"), F.greatest("block", "other").alias("second"), "node", "label", (F.col("block") <= F.col("other")).alias("in_first"))
+    full = paired.join(signs, "node").join(bags, "node")
+    found = full.groupBy("key", "first", "second").applyInArrow(_compared_blocks(least), f"left {_NODE}, right {_NODE}")
+    return found.distinct()
+
+
+def _merged(links: DataFrame, members: DataFrame, stored: Stored) -> DataFrame:
+    """``old`` and ``new`` label of every group that ``links`` join with others."""
+    names = members.select("node", "label").distinct()
+    for end in ("left", "right"):
+        links = links.join(names.select(F.col("node").alias(end), F.col("label").alias(f"{end}_label")), end)
+    return merge_labels(links.select(F.col("left_label").alias("left"), F.col("right_label").alias("right")), stored).toDF("old", "new")
+
+
 def _similar(pairs: DataFrame, signs: DataFrame, bags: DataFrame, least: float) -> DataFrame:
     """The pairs (left, right) whose multisets are similar; signatures that differ widely spare the comparison."""
 
     def close(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         slots = BANDS * ROWS
-        margin = least - 5 * (least * (1 - least) / slots) ** 0.5
+        margin = _least_agreement(least)
         for batch in batches:
             a, b = (np.frombuffer(b"".join(batch[c].to_pylist()), np.uint16).reshape(-1, slots) for c in ("left_sign", "right_sign"))
             keep = pa.array((a == b).mean(axis=1) >= margin)
@@ -143,30 +211,27 @@ def near_duplicate_groups(docs: DataFrame, doc: str = "doc_id", text: str = "tex
     texts = rows.join(one, (F.col("node") == F.col("_node")) & F.col("doc").eqNullSafe(F.col("_doc")), "left_semi")
     bags = stored(texts.select("node", "text").mapInArrow(_bags(width), f"node {_NODE}, bag binary").groupBy("node").agg(F.first("bag").alias("bag")))
 
-    groups = None
     while True:
         lead = F.max_by(F.struct("node", "label"), F.struct("weight", "node"))
         leads = members.filter("open").groupBy("key").agg(lead.alias("lead")).select("key", F.col("lead.node").alias("left"), F.col("lead.label").alias("lead_label"))
-        met = stored(members.join(splittable(leads), "key").filter(F.col("node") != F.col("left")))
+        met = stored(members.join(splittable(leads), "key", "left"))  # a bucket without open nodes has no lead
         pairs = met.filter("label <> lead_label").select("left", F.col("node").alias("right")).distinct()
         links = stored(_similar(pairs, signs, bags, least))
         if links.isEmpty():
             break
-        groups = links if groups is None else groups.union(links)
-        labels = merge_labels(groups, stored)
-        named = labels.select("node", F.col("label").alias("new"))
-        leading = labels.select(F.col("node").alias("left"), F.col("label").alias("new_lead"))
-        renamed = met.join(splittable(named), "node", "left").join(splittable(leading), "left", "left").select(
-            "key", "node", "weight", "open", F.coalesce("new", "node").alias("label"), F.coalesce("new_lead", "left").alias("lead_label")
+        merged = _merged(links, members, stored)
+        own, leading = merged.toDF("label", "new"), merged.toDF("lead_label", "new_lead")
+        renamed = met.join(splittable(own), "label", "left").join(splittable(leading), "lead_label", "left").select(
+            "key", "node", "weight", "open", F.coalesce("new", "label").alias("label"), F.coalesce("new_lead", "lead_label").alias("lead_label")
         )
-        members = stored(renamed.select("key", "node", "weight", "label", (F.col("open") & (F.col("label") != F.col("lead_label"))).alias("open")))
-
-    if groups is None:
-        grouped = first.select("node", F.col("doc").alias("group_id"), F.col("node").alias("group_key"))
-    else:
-        ids = stored(first.join(labels, "node", "left").select("node", "doc", F.coalesce("label", "node").alias("label")))
-        lowest = ids.groupBy("label").agg(F.min("doc").alias("group_id"))
-        grouped = ids.join(splittable(lowest), "label").select("node", "group_id", F.col("label").alias("group_key"))
+        members = stored(renamed.select("key", "node", "weight", "label", (F.col("open") & ~F.col("label").eqNullSafe(F.col("lead_label"))).alias("open")))
+
+    merged = _merged(stored(_remaining_links(members, signs, bags, least)), members, stored)
+    final = members.select("node", "label").distinct().join(splittable(merged), F.col("label") == F.col("old"), "left")
+    labels = final.select("node", F.coalesce("new", "label").alias("label"))
+    ids = stored(first.join(labels, "node", "left").select("node", "doc", F.coalesce("label", "node").alias("label")))
+    lowest = ids.groupBy("label").agg(F.min("doc").alias("group_id"))
+    grouped = ids.join(splittable(lowest), "label").select("node", "group_id", F.col("label").alias("group_key"))
     return rows.select("doc", "node").join(splittable(grouped), "node").select(F.col("doc").alias(doc), "group_id", "group_key", F.col("node").alias("text_key"))
 
 
