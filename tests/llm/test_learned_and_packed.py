@@ -123,14 +123,61 @@ def test_network_gradient_and_word_order(spark):
     mixed = " ".join(draw.permutation(cycle.split()))
     docs = spark.createDataFrame([(i, cycle, None, None) for i in range(200)], SCHEMA)
     texts = docs.select("text")
-    classes = language_model.word_classes(texts)
-    trained = language_model.train(texts, classes, rounds=8, every=1)
+    words = language_model.Vocabulary.of(texts)
+    trained = language_model.train(texts, words.classes, rounds=8, every=1)
     odd = spark.createDataFrame([(1, cycle, None, None), (2, mixed, None, None), (3, None, None, None), (4, "", None, None)], SCHEMA)
-    got = {r.doc_id: r for r in language_model.score_texts(odd, classes, trained).collect()}
+    got = {r.doc_id: r for r in language_model.score_texts(odd, words, trained).collect()}
     assert got[1].mean_log_likelihood > got[2].mean_log_likelihood + 0.5
     assert got[3].log_likelihood == 0 and got[4].mean_log_likelihood is None and got[1].n_tokens == 400
 
 
+def test_words_are_scored_by_class_and_frequency(spark, monkeypatch):
+    """Compares with plain Python, word by word; the frequent words alone would give other sums."""
+    monkeypatch.setattr(language_model, "_FREQUENT", 20)
+    draw = np.random.default_rng(5)
+    names = [f"w{i}" for i in range(9000)]
+    texts = [" ".join(names[int(k)] for k in np.minimum(draw.zipf(1.2, 150), 9000) - 1) for _ in range(200)]
+    rows = [(i, t) for i, t in enumerate(texts)] + [(None, "w0 W1 w8999"), (None, "w1"), (7, None), (8, " ")]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string")
+    words = language_model.Vocabulary.of(docs)
+    network = language_model.Network.fresh(1)
+    counts = Counter(w for _, t in rows for w in (t or "").lower().split())
+
+    hasher = WordHasher(lower=True)
+    slot = {w: int(hasher.words(pa.array([w]))[1][0]) >> 48 for w in counts}
+    of_class = Counter()
+    for w, n in counts.items():
+        of_class[words.classes[slot[w]]] += n
+    assert max(Counter(words.classes[slot[w]] for w in counts).values()) > 1 and 0 < len(words.frequent) < 20
+
+    def expected(text):
+        own = [w for w in (text or "").lower().split()]
+        ids = [4096] * 2 + [int(words.classes[slot[w]]) for w in own] + [4096] * 2
+        total = 0.0
+        for i, w in enumerate(own):
+            context = np.array([[ids[i], ids[i + 1], ids[i + 3], ids[i + 4]]])
+            total += float(network.forward(context, np.array([ids[i + 2]]))[0][0]) + np.log(counts[w] / of_class[ids[i + 2]])
+        return total
+
+    got = sorted((r.doc_id is not None, r.doc_id or 0, r.n_tokens, r.log_likelihood) for r in language_model.score_texts(docs, words, network).collect())
+    want = sorted((i is not None, i or 0, len((t or "").split()), expected(t)) for i, t in rows)
+    assert [g[:3] for g in got] == [w[:3] for w in want]
+    assert [g[3] for g in got] == pytest.approx([w[3] for w in want], rel=1e-4)
+    empty = language_model.pseudo_likelihood(docs.limit(0))
+    assert empty.collect() == []
+
+
+def test_rare_word_scores_below_a_common_one_of_its_class(spark):
+    """Both words stand between the same neighbours; the made-up rare one shares the common one's hash slot."""
+    hasher = WordHasher(lower=True)
+    names = np.array([f"x{i}" for i in range(300_000)])
+    slots = hasher.words(pa.array(names))[1] >> np.uint64(48)
+    common, rare = names[slots == slots[0]][:2]
+    docs = spark.createDataFrame([(i, f"a b {common if i else rare} c d") for i in range(100)], "doc_id bigint, text string")
+    got = {r.doc_id: r.log_likelihood for r in language_model.pseudo_likelihood(docs).collect()}
+    assert got[0] == pytest.approx(got[1] - np.log(99), abs=1e-3)
+
+
 def test_targets_are_capped_and_shared_anew():
     assert mixing.capped_targets([100, 100, 100], [3, 1, 2], 450) == pytest.approx([200, 250 / 3, 500 / 3])
     assert mixing.capped_targets([0, 10], [1, 1], 15) == pytest.approx([0, 15])
