@@ -79,7 +79,7 @@ def compact_history(history: HistoryTable) -> tuple[int, int]:
     return before, after
 
 
-def _loads_in(history: HistoryTable, folder: str, loads: list[LoadEntry], next_no: int) -> list[LoadEntry]:
+def loads_in(history: HistoryTable, folder: str, loads: list[LoadEntry], next_no: int) -> list[LoadEntry]:
     """Log entries, numbered from ``next_no``, for those of ``loads`` that have rows in ``folder``."""
     rows = history.spark.read.schema(history.schema).parquet(f"{history.root}/{folder}")
     counts = {(r["source_name"], r["load_date"]): r["count"] for r in rows.groupBy("source_name", "load_date").count().collect()}
@@ -105,8 +105,8 @@ def archive_history(history: HistoryTable, until: datetime) -> int:
         folders = [f"data/{part}-{next_no}" for part in ("live", "archive")]
         for folder, condition in zip(folders, ("not replaced", "replaced")):
             history.write_rows(dated.filter(condition), folder)
-        live = _loads_in(history, folders[0], loads, next_no)
-        archived = [e for e in _loads_in(history, folders[1], loads, next_no + len(live)) if e.rows_written]
+        live = loads_in(history, folders[0], loads, next_no)
+        archived = [e for e in loads_in(history, folders[1], loads, next_no + len(live)) if e.rows_written]
         history.commit(live, [e.load_no for e in loads], archived)
     return moved
 

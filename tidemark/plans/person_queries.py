@@ -18,10 +18,11 @@ from tidemark.operators.edit import update_rows
 from tidemark.operators.stamp import with_hash_texts
 from tidemark.operators.temporal import as_of, flag_current, lookup_keys, type2_intervals
 from tidemark.operators.validate import ExportRules, valid_rows
+from tidemark.plans.erasure import departed_keys, erase_keys
 from tidemark.plans.person_exports import PersonExports, PersonRefresh, replay_sources
 from tidemark.sources.image import ImageTable
 from tidemark.plans.takeover import take_over_history
-from tidemark.sources.store import HistoryTable, new_run_folder
+from tidemark.sources.store import HistoryTable, new_run_folder, temporary_run_folder
 from tidemark.sources.tables import PERSON_SNAPSHOT_SCHEMA, read_declared, read_person_snapshot, read_table, table_path
 from tidemark.spec import PERSON_COLUMNS, PERSON_SPEC
 
@@ -206,6 +207,21 @@ def person_history_takeover(spark: SparkSession, folder: str, out: str | None =
     return take_over_history(old, out or new_run_folder(spark, "person"), PERSON_SPEC).read()
 
 
+def person_history_erasure(spark: SparkSession, folder: str, n: int = 2) -> DataFrame:
+    """The person history without the people whom none of the latest ``n`` exports holds.
+
+    The history that the refreshes stored, their extracts and landed exports are removed with the
+    erased people's rows.  Spark's own checkpoints go once ``spark.cleaner.referenceTracking.cleanCheckpoints``
+    is set.
+    """
+    people = PersonSources.from_folder(spark, folder).person
+    with temporary_run_folder(spark, "person") as built:
+        refresh = PersonRefresh(spark, built, _exports(spark, folder).landed(f"{built}/exports"))
+        stored = refresh.replay()
+        gone = departed_keys(stored.read(), people, "person_id", n)
+        return erase_keys(stored, f"{new_run_folder(spark, 'person')}/history", gone, PERSON_SPEC).read()
+
+
 def person_multi_source_history(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """One history for the people of two source systems, whose ids overlap but mean different people.
 

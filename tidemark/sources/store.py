@@ -50,6 +50,17 @@ def new_run_folder(spark: SparkSession, name: str) -> str:
     return f"{storage_root(spark)}/tidemark/{name}-{uuid.uuid4().hex[:12]}"
 
 
+@contextmanager
+def temporary_run_folder(spark: SparkSession, name: str) -> Iterator[str]:
+    """A fresh run folder that is removed, with all that was written to it, when the context ends."""
+    path = new_run_folder(spark, name)
+    try:
+        yield path
+    finally:
+        made = spark._jvm.org.apache.hadoop.fs.Path(path)
+        made.getFileSystem(spark._jsc.hadoopConfiguration()).delete(made, True)
+
+
 def _exists(spark: SparkSession, path: str) -> bool:
     try:
         spark.read.parquet(path)
