@@ -39,6 +39,7 @@ from tidemark.plans.capture import ChangeCapture
 from tidemark.plans.job_exports import JobExports, JobLoader
 from tidemark.plans.layout import archive_history, cluster_history, compact_history, rehash_history, stored_as_of
 from tidemark.plans.load_summaries import LoadSummaries
+from tidemark.plans.stored_intervals import StoredIntervals
 from tidemark.sources.exports import land_exports
 from tidemark.sources.image import ImageTable
 from tidemark.sources.store import HistoryTable, new_run_folder
@@ -220,9 +221,13 @@ def job_state_as_of(
     return as_of(ex.history([t for t in ex.times if t <= at]), at)
 
 
-def job_type2_intervals(spark: SparkSession, folder: str) -> DataFrame:
-    """Every job version with its validity interval ``[effective_date, terminate_date)``."""
-    return type2_intervals(_history(spark, folder)).select(
+def job_type2_intervals(spark: SparkSession, folder: str, stored: str | None = None) -> DataFrame:
+    """Every job version with its validity interval ``[effective_date, terminate_date)``.
+
+    Beside a stored history the intervals are kept, and only keys of new loads are worked out.
+    """
+    dated = StoredIntervals(HistoryTable(spark, stored)).read() if stored else type2_intervals(_history(spark, folder))
+    return dated.select(
         "sk", "job_id", "key_hash", "attr_hash", "effective_date", "terminate_date"
     )
 
