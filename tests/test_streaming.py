@@ -97,3 +97,26 @@ def test_streaming_person_capture_equals_the_replayed_history(spark, data_root):
     assert sorted(map(tuple, got.select(cols).collect()), key=repr) == sorted(
         map(tuple, expected.select(cols).collect()), key=repr
     )
+
+
+def test_a_table_stored_as_a_folder_of_part_files_is_streamed_whole(spark, data_root):
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    exports = spark.read.parquet(f"{data_root}/sf0.001/job_snapshot.parquet")
+    exports.repartition(3).write.parquet(f"{folder}/job_snapshot.parquet")
+    seen = []
+    stream = export_stream(spark, folder, "job_snapshot", JOB_SNAPSHOT_SCHEMA)
+    writer = stream.writeStream.foreachBatch(lambda batch, number: seen.extend(batch.collect()))
+    writer.option("checkpointLocation", f"{folder}/checkpoint").trigger(availableNow=True).start().awaitTermination()
+    assert sorted(seen, key=repr) == sorted(exports.select(JOB_SNAPSHOT_SCHEMA.names).collect(), key=repr)
+
+
+def test_a_row_that_arrives_again_in_a_later_file_stays_valid(spark, data_root):
+    table = pq.read_table(f"{data_root}/sf0.001/job_snapshot.parquet")
+    first = table.filter(pc.equal(table.column("snapshot_at"), min(table.column("snapshot_at").to_pylist())))
+    inbox, root = tempfile.mkdtemp(prefix="run-", dir="/tmp"), new_run_folder(spark, "test-stream")
+    deliver(inbox, [first, first.slice(0, 20)], 0)
+    capture = run(spark, inbox, root, lateness=1)
+    capture.finish()
+    history = capture.make_loads(capture.landed()).history.read()
+    expected = JobExports(spark.read.schema(JOB_SNAPSHOT_SCHEMA).parquet(f"{inbox}/job_snapshot-000.parquet")).history()
+    assert sorted(r.job_id for r in history.collect()) == sorted(r.job_id for r in expected.collect())

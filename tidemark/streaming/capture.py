@@ -73,7 +73,8 @@ class ExportStreamCapture:
 
     def landed(self) -> DataFrame:
         try:
-            return self.spark.read.schema(self.schema).parquet(self.landing_path)
+            rows = self.spark.read.schema(self.schema).parquet(self.landing_path)
+            return rows.select(*self.schema.fieldNames())  # without the batch: a row that arrives again is the same row
         except AnalysisException:
             return self.spark.createDataFrame([], self.schema)
 
@@ -122,10 +123,12 @@ class ExportStreamCapture:
 
 
 def export_stream(spark: SparkSession, folder: str, name: str, schema: T.StructType, files_per_batch: int = 1) -> DataFrame:
-    """Read the ``<name>*.parquet`` files of ``folder`` as a stream, oldest file first."""
+    """Read the ``<name>*.parquet`` tables of ``folder`` as a stream, oldest file first.
+
+    Each of them can be a single file or a folder of part files with any names.
+    """
     return (
         spark.readStream.schema(schema)
-        .option("pathGlobFilter", f"{name}*.parquet")
         .option("maxFilesPerTrigger", files_per_batch)
-        .parquet(folder)
+        .parquet(f"{folder.rstrip('/')}/{name}*.parquet")
     )
