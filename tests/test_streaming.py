@@ -120,3 +120,23 @@ def test_a_row_that_arrives_again_in_a_later_file_stays_valid(spark, data_root):
     history = capture.make_loads(capture.landed()).history.read()
     expected = JobExports(spark.read.schema(JOB_SNAPSHOT_SCHEMA).parquet(f"{inbox}/job_snapshot-000.parquet")).history()
     assert sorted(r.job_id for r in history.collect()) == sorted(r.job_id for r in expected.collect())
+
+
+def test_people_in_a_folder_of_part_files_are_captured(spark, data_root):
+    from tidemark.plans.person_exports import PersonExports
+    from tidemark.streaming.jobs import streaming_person_capture
+
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    for name in os.listdir(f"{data_root}/sf0.001"):
+        if name != "person_snapshot.parquet":
+            os.symlink(f"{data_root}/sf0.001/{name}", f"{folder}/{name}")
+    people = pq.read_table(f"{data_root}/sf0.001/person_snapshot.parquet")
+    first_two = sorted(set(people.column("snapshot_at").to_pylist()))[:2]
+    os.mkdir(f"{folder}/person_snapshot.parquet")
+    for i, t in enumerate(first_two):
+        pq.write_table(people.filter(pc.equal(people.column("snapshot_at"), t)), f"{folder}/person_snapshot.parquet/part-{i}.parquet")
+    got = streaming_person_capture(spark, folder)
+    expected = PersonExports.from_folder(spark, folder).history()
+    cols = [c for c in expected.columns if c != "person_change_capture_sk"]
+    assert got.count() == expected.count() > 0
+    assert got.select(cols).exceptAll(expected.select(cols)).isEmpty()
