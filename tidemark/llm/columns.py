@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.sources.store import new_run_folder
+from tidemark.sources.store import new_run_folder, remove_folder
 
 #: A word is a run of anything but ASCII white space.
 WORD = r"[^\x20\x09-\x0D]+"
@@ -38,13 +38,29 @@ class Stored:
 
     That cuts the plan completely, also what Spark derives from it, which
     a loop would otherwise pile up on the driver, and gives later joins the real sizes.
+    Tables that no later step reads are removed with :meth:`clear` or :meth:`replace`.
     """
 
     def __init__(self, spark: SparkSession, name: str):
-        self.spark, self.folder, self.tables = spark, new_run_folder(spark, name), 0
+        self.spark, self.folder, self.tables, self.removed = spark, new_run_folder(spark, name), 0, 0
 
     def __call__(self, table: DataFrame) -> DataFrame:
         self.tables += 1
         path = f"{self.folder}/{self.tables}"
         table.write.parquet(path)
         return self.spark.read.schema(table.schema).parquet(path)
+
+    def _remove(self, upto: int) -> None:
+        for number in range(self.removed + 1, upto + 1):
+            remove_folder(self.spark, f"{self.folder}/{number}")
+        self.removed = upto
+
+    def clear(self) -> None:
+        """Remove all tables stored so far."""
+        self._remove(self.tables)
+
+    def replace(self, table: DataFrame) -> DataFrame:
+        """Store ``table`` and remove all tables stored before it."""
+        kept = self(table)
+        self._remove(self.tables - 1)
+        return kept

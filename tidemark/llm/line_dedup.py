@@ -81,14 +81,16 @@ def repeated_runs(docs: DataFrame, doc: str = "doc_id", text: str = "text", min_
     """
     body = text_or_empty(text)
     rows = docs.select(F.col(doc).alias("doc"), F.xxhash64(body).alias("text_key"), body.alias("body"))
-    stored = Stored(docs.sparkSession, "passages")
-    spans = stored(_spans(rows, min_words))
+    stored, found = Stored(docs.sparkSession, "passages"), Stored(docs.sparkSession, "passages")
+    spans = found(_spans(rows, min_words))
     place = F.struct("doc", "text_key", "first")
     # copies of a span collapse before anything is grouped by anchor alone, however common the anchor is
     low = F.min(F.struct("doc", "text_key", "first", "last")).alias("low")
     earliest = stored(spans.groupBy("anchor", "content").agg(low, F.count("*").alias("n")))
     repeated = earliest.filter("n > 1").select("anchor", "content", F.struct("low.doc", "low.text_key", "low.first").alias("low"))
-    copies = spans.join(repeated, ["anchor", "content"]).filter(place > F.col("low")).select("doc", "text_key", "first", (F.col("last") + min_words - 1).alias("last"))
+    copies = found.replace(
+        spans.join(repeated, ["anchor", "content"]).filter(place > F.col("low")).select("doc", "text_key", "first", (F.col("last") + min_words - 1).alias("last"))
+    )
 
     varied = earliest.groupBy("anchor").agg(F.count("*").alias("n")).filter("n > 1").select("anchor")
     open_spans = earliest.join(splittable(varied), "anchor").groupBy("low.doc", "low.text_key").agg(F.collect_set(F.struct("low.first", "low.last")).alias("spans"))
@@ -97,7 +99,7 @@ def repeated_runs(docs: DataFrame, doc: str = "doc_id", text: str = "text", min_
     window = lambda i: F.struct(i.alias("first"), fingerprint(F.slice("words", i + 1, min_words)).alias("content"))
     starts = F.flatten(F.transform("spans", lambda s: F.sequence(s["first"], s["last"])))
     hashed = texts.select("doc", "text_key", starts.alias("starts"), F.explode(F.array(_word_hashes(F.col("body")))).alias("words"))
-    windows = stored(hashed.select("doc", "text_key", F.explode(F.transform("starts", window)).alias("w")).select("doc", "text_key", "w.*"))
+    windows = stored.replace(hashed.select("doc", "text_key", F.explode(F.transform("starts", window)).alias("w")).select("doc", "text_key", "w.*"))
     again = windows.groupBy("content").agg(F.min(place).alias("low"), F.max(place).alias("high")).filter("low <> high").select("content", "low")
     single = windows.join(splittable(again), "content").filter(place > F.col("low")).select("doc", "text_key", "first", (F.col("first") + min_words - 1).alias("last"))
 
@@ -106,7 +108,9 @@ def repeated_runs(docs: DataFrame, doc: str = "doc_id", text: str = "text", min_
     apart = F.col("first") > F.coalesce(F.max("last").over(order.rowsBetween(W.unboundedPreceding, -1)) + 1, F.lit(-1))
     numbered = copies.union(single).withColumn("apart", apart.cast("int")).withColumn("run", F.sum("apart").over(order.rowsBetween(W.unboundedPreceding, 0)))
     runs = numbered.groupBy("doc", "text_key", "run").agg(F.min("first").alias("first"), F.max("last").alias("last"))
-    return runs.groupBy("doc", "text_key").agg(F.sort_array(F.collect_list(F.struct("first", "last"))).alias("removed")).withColumnRenamed("doc", doc)
+    removed = stored.replace(runs.groupBy("doc", "text_key").agg(F.sort_array(F.collect_list(F.struct("first", "last"))).alias("removed")))
+    found.clear()
+    return removed.withColumnRenamed("doc", doc)
 
 
 def _without(removed: Column, words: Column, gaps: Column) -> Column:

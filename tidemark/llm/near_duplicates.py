@@ -192,21 +192,21 @@ def near_duplicate_groups(docs: DataFrame, doc: str = "doc_id", text: str = "tex
     Words are compared without regard to ASCII case.  Null and empty texts are equal to each
     other.  A text shorter than ``width`` words is one shingle.
     """
-    stored = Stored(docs.sparkSession, "near-duplicates")
+    stored, signed, grouping = (Stored(docs.sparkSession, "near-duplicates") for _ in range(3))
     body = text_or_empty(text)
     rows = docs.select(F.col(doc).alias("doc"), fingerprint(body).alias("node"), body.alias("text"))
     first = stored(rows.groupBy("node").agg(F.min("doc").alias("doc"), F.count("*").alias("copies")))
 
     banded = rows.select("node", "text").mapInArrow(_banded(width), f"node {_NODE}, signature binary, bands array<bigint>")
-    nodes = stored(banded.groupBy("node").agg(F.first("signature").alias("sign"), F.first("bands").alias("bands")))
+    nodes = signed(banded.groupBy("node").agg(F.first("signature").alias("sign"), F.first("bands").alias("bands")))
     spread = nodes.select("node", F.explode("bands").alias("key"))
     sizes = spread.groupBy("key").agg(F.count("*").alias("size")).filter("size > 1")
     placed = spread.join(splittable(sizes), "key")
     central = placed.groupBy("node").agg(F.sum("size").alias("weight"))
-    members = stored(placed.select("key", "node").join(central, "node").select("key", "node", "weight", F.col("node").alias("label"), F.lit(True).alias("open")))
+    members = grouping(placed.select("key", "node").join(central, "node").select("key", "node", "weight", F.col("node").alias("label"), F.lit(True).alias("open")))
 
     wanted = members.select("node").distinct()
-    signs = stored(nodes.select("node", "sign").join(wanted, "node", "left_semi"))
+    signs = signed.replace(nodes.select("node", "sign").join(wanted, "node", "left_semi"))
     one = wanted.join(first, "node").select(F.col("node").alias("_node"), F.col("doc").alias("_doc"))
     texts = rows.join(one, (F.col("node") == F.col("_node")) & F.col("doc").eqNullSafe(F.col("_doc")), "left_semi")
     bags = stored(texts.select("node", "text").mapInArrow(_bags(width), f"node {_NODE}, bag binary").groupBy("node").agg(F.first("bag").alias("bag")))
@@ -214,22 +214,24 @@ def near_duplicate_groups(docs: DataFrame, doc: str = "doc_id", text: str = "tex
     while True:
         lead = F.max_by(F.struct("node", "label"), F.struct("weight", "node"))
         leads = members.filter("open").groupBy("key").agg(lead.alias("lead")).select("key", F.col("lead.node").alias("left"), F.col("lead.label").alias("lead_label"))
-        met = stored(members.join(splittable(leads), "key", "left"))  # a bucket without open nodes has no lead
+        met = grouping(members.join(splittable(leads), "key", "left"))  # a bucket without open nodes has no lead
         pairs = met.filter("label <> lead_label").select("left", F.col("node").alias("right")).distinct()
-        links = stored(_similar(pairs, signs, bags, least))
+        links = grouping(_similar(pairs, signs, bags, least))
         if links.isEmpty():
             break
-        merged = _merged(links, members, stored)
+        merged = _merged(links, members, grouping)
         own, leading = merged.toDF("label", "new"), merged.toDF("lead_label", "new_lead")
         renamed = met.join(splittable(own), "label", "left").join(splittable(leading), "lead_label", "left").select(
             "key", "node", "weight", "open", F.coalesce("new", "label").alias("label"), F.coalesce("new_lead", "lead_label").alias("lead_label")
         )
-        members = stored(renamed.select("key", "node", "weight", "label", (F.col("open") & ~F.col("label").eqNullSafe(F.col("lead_label"))).alias("open")))
+        members = grouping.replace(renamed.select("key", "node", "weight", "label", (F.col("open") & ~F.col("label").eqNullSafe(F.col("lead_label"))).alias("open")))
 
-    merged = _merged(stored(_remaining_links(members, signs, bags, least)), members, stored)
+    merged = _merged(grouping(_remaining_links(members, signs, bags, least)), members, grouping)
     final = members.select("node", "label").distinct().join(splittable(merged), F.col("label") == F.col("old"), "left")
     labels = final.select("node", F.coalesce("new", "label").alias("label"))
-    ids = stored(first.join(labels, "node", "left").select("node", "doc", F.coalesce("label", "node").alias("label")))
+    ids = stored.replace(first.join(labels, "node", "left").select("node", "doc", F.coalesce("label", "node").alias("label")))
+    signed.clear()
+    grouping.clear()
     lowest = ids.groupBy("label").agg(F.min("doc").alias("group_id"))
     grouped = ids.join(splittable(lowest), "label").select("node", "group_id", F.col("label").alias("group_key"))
     return rows.select("doc", "node").join(splittable(grouped), "node").select(F.col("doc").alias(doc), "group_id", "group_key", F.col("node").alias("text_key"))

@@ -50,6 +50,12 @@ def new_run_folder(spark: SparkSession, name: str) -> str:
     return f"{storage_root(spark)}/tidemark/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def remove_folder(spark: SparkSession, path: str) -> None:
+    """Remove a folder that the caller made itself in this run."""
+    made = spark._jvm.org.apache.hadoop.fs.Path(path)
+    made.getFileSystem(spark._jsc.hadoopConfiguration()).delete(made, True)
+
+
 @contextmanager
 def temporary_run_folder(spark: SparkSession, name: str) -> Iterator[str]:
     """A fresh run folder that is removed, with all that was written to it, when the context ends."""
@@ -57,8 +63,7 @@ def temporary_run_folder(spark: SparkSession, name: str) -> Iterator[str]:
     try:
         yield path
     finally:
-        made = spark._jvm.org.apache.hadoop.fs.Path(path)
-        made.getFileSystem(spark._jsc.hadoopConfiguration()).delete(made, True)
+        remove_folder(spark, path)
 
 
 def _exists(spark: SparkSession, path: str) -> bool:
