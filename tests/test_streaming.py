@@ -2,6 +2,7 @@
 
 import os
 import tempfile
+from datetime import datetime
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -140,3 +141,29 @@ def test_people_in_a_folder_of_part_files_are_captured(spark, data_root):
     cols = [c for c in expected.columns if c != "person_change_capture_sk"]
     assert got.count() == expected.count() > 0
     assert got.select(cols).exceptAll(expected.select(cols)).isEmpty()
+
+
+def test_late_rows_of_several_batches_are_rebuilt_once(spark):
+    done, calls = [], []
+
+    class Loads:
+        loaded = staticmethod(lambda: list(done))
+
+        def load(self, t):
+            calls.append(("load", t.day))
+            done.append(t)
+
+        def rebuild_from(self, t, times):
+            calls.append(("rebuild", t.day, [u.day for u in times]))
+            done[:] = [u for u in done if u < t] + [u for u in times if u >= t]
+
+    schema = "job_id long, snapshot_at timestamp_ntz"
+    capture = ExportStreamCapture(spark, new_run_folder(spark, "test-stream"), spark.createDataFrame([], schema).schema, lambda landed: Loads())
+    for number, days in enumerate([(2,), (3,), (4,), (2,), (1, 2), (5,)]):
+        capture.process_batch(spark.createDataFrame([(number, datetime(2026, 3, day)) for day in days], schema), number)
+    assert calls == [("load", 2), ("rebuild", 1, [1, 2]), ("load", 3)]
+    capture.process_batch(spark.createDataFrame([(6, datetime(2026, 3, 3))], schema), 6)
+    assert len(calls) == 3
+    capture.finish()
+    capture.finish()
+    assert calls[3:] == [("rebuild", 3, [1, 2, 3]), ("load", 4), ("load", 5)]

@@ -67,6 +67,12 @@ class PersonExports:
         """The same exports split into a folder each, for jobs that refresh one after the other."""
         return PersonExports(replace(self.sources, person=land_exports(self.sources.person, path)), self.spec, self.dated_listings)
 
+    def of_people(self, person: DataFrame) -> PersonExports:
+        """The exports in ``person`` with the other sources as they are here; kept exclusions are shared."""
+        other = PersonExports(replace(self.sources, person=person), self.spec, self.dated_listings)
+        other._exclusions = self._exclusions
+        return other
+
     @property
     def times(self) -> list[datetime]:
         if self._times is None:

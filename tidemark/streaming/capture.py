@@ -7,11 +7,14 @@ complete once rows of an export ``lateness`` places later have arrived, or when
 :meth:`ExportStreamCapture.finish` declares the input ended; complete exports
 are loaded in time order.  If rows arrive for an export that was already
 loaded, the loads from that export onward are rebuilt, so the final history is
-the one an in-order batch replay gives, whatever the arrival order.
-
-Progress lives in three places, all under the storage root: Spark's checkpoint
-(which batches ran), the landing table (what arrived) and the history's load
-log (what was loaded).  A restart continues from them.
+the one an in-order batch replay gives, whatever the arrival order.  The rebuild
+runs before the next load or when the input ends: late rows that are spread over
+several batches then cost one rebuild, not one each.
+
+Progress lives in four places, all under the storage root: Spark's checkpoint
+(which batches ran), the landing table (what arrived), the record of late rows
+(what awaits a rebuild) and the history's load log (what was loaded).  A restart
+continues from them.
 """
 
 from __future__ import annotations
@@ -28,6 +31,10 @@ from tidemark.sources.store import HistoryTable, MetaLog
 LANDED_SCHEMA = T.StructType(
     [T.StructField("batch_id", T.LongType(), False), T.StructField("export_time", T.TimestampNTZType(), False)]
 )
+#: Exports that got late rows in a batch.  Without an export time: the history holds the late rows up to that batch.
+LATE_SCHEMA = T.StructType(
+    [T.StructField("batch_id", T.LongType(), False), T.StructField("export_time", T.TimestampNTZType(), True)]
+)
 
 
 class ExportLoads:
@@ -66,6 +73,7 @@ class ExportStreamCapture:
         self.export = export
         self.lateness = lateness
         self.landed_exports = MetaLog(spark, f"{self.root}/landed_exports", LANDED_SCHEMA)
+        self.late_exports = MetaLog(spark, f"{self.root}/late_exports", LATE_SCHEMA)
 
     @property
     def landing_path(self) -> str:
@@ -90,24 +98,34 @@ class ExportStreamCapture:
         touched = sorted(r[0] for r in landed.select(self.export).distinct().collect())
         known = {(r["batch_id"], r["export_time"]) for r in self.landed_exports.rows()}
         self.landed_exports.append([(batch_id, t) for t in touched if (batch_id, t) not in known])
-        self._advance(touched, final=False)
+        self._advance([(batch_id, t) for t in touched], final=False)
 
     def finish(self) -> None:
         """The input has ended: every landed export is complete."""
         self._advance([], final=True)
 
-    def _advance(self, touched: list[datetime], final: bool) -> None:
+    def _rebuild_late(self, loads: ExportLoads, times: list[datetime], last_loaded: datetime) -> None:
+        """Take in the late rows that the history does not hold yet."""
+        rows = self.late_exports.rows()
+        held = max((r["batch_id"] for r in rows if r["export_time"] is None), default=-1)
+        late = [r for r in rows if r["batch_id"] > held]
+        if late:
+            loads.rebuild_from(min(r["export_time"] for r in late), [t for t in times if t <= last_loaded])
+            self.late_exports.append([(max(r["batch_id"] for r in late), None)])
+
+    def _advance(self, touched: list[tuple[int, datetime]], final: bool) -> None:
         times = self._landed_times()
         if not times:
             return
         loads = self.make_loads(self.landed())
-        loaded = loads.loaded()
-        last_loaded = max(loaded) if loaded else None
-        late = [t for t in touched if last_loaded is not None and t <= last_loaded]
-        if late:
-            loads.rebuild_from(min(late), [t for t in times if t <= last_loaded])
-        complete = times if final else times[: max(len(times) - 1 - self.lateness, 0)]
         done = set(loads.loaded())
+        complete = times if final else times[: max(len(times) - 1 - self.lateness, 0)]
+        if done:
+            last_loaded = max(done)
+            self.late_exports.append([(batch_id, t) for batch_id, t in touched if t <= last_loaded])
+            if final or not done.issuperset(complete):
+                self._rebuild_late(loads, times, last_loaded)
+                done = set(loads.loaded())
         for t in complete:
             if t not in done:
                 loads.load(t)

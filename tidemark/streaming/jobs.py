@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import dataclasses
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -30,8 +28,11 @@ def job_loads(spark: SparkSession, root: str):
 
 
 def person_loads(spark: SparkSession, root: str, sources: PersonSources):
+    given = PersonExports(sources)
+
     def make(landed: DataFrame) -> ExportLoads:
-        exports = PersonExports(dataclasses.replace(sources, person=landed))
+        given.keep_exclusions()  # once for all batches: the other sources do not change while the stream runs
+        exports = given.of_people(landed)
         refresh = PersonRefresh(spark, root, exports)
         return ExportLoads(
             refresh.history,
