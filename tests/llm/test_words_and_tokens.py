@@ -145,6 +145,17 @@ def test_token_files_hold_what_the_tokenizer_gives(docs, rows, spark, definition
     assert Counter((r.start, r.ids_crc32) for r in sums) == Counter((r.start, zlib.crc32(struct.pack(f"<{len(r.ids)}I", *r.ids))) for r in found)
 
 
+def test_marks_behind_a_known_word_need_no_tokenizer(definition, monkeypatch):
+    encoder, tokenizer = token_files.TextEncoder(definition, True), Tokenizer.from_str(definition)
+    ends = ["", ".", "...", "***", "?!", "&&&#"]
+    encoder([" ".join(["known", "Known", "a1", *ends]).encode()])
+    texts = [f"{word}{end}" for word in ("known", "Known", "a1") for end in ends]
+    expected = [struct.pack(f"<{len(ids)}I", *ids) for ids in (tokenizer.encode(text, add_special_tokens=False).ids for text in texts)]
+    monkeypatch.setattr(encoder, "_ids", lambda text: pytest.fail(f"encoded again: {text}"))
+    assert encoder([text.encode() for text in texts]) == expected
+    assert encoder([" ".join(texts).encode()]) == [b"".join(expected)]
+
+
 def test_one_document_is_read_from_the_token_files(docs, spark, definition, tmp_path):
     path = str(tmp_path / "tokens")
     token_files.write_token_files(docs, path, definition, 2, True)

@@ -30,6 +30,18 @@ _TOGETHER = 16
 _SLICE = 1 << 20
 #: A single mark that ends a word.  Set apart, it leaves fewer different words.
 _END_OF_WORD = re.compile(rb"([.,;:!?])\s(?<=[0-9A-Za-z]..)")
+#: Several marks at the end of a word are looked at when the word is new.
+_MARKS = b".,;:!?*#$%&"
+
+
+class KnownWords(dict[bytes, bytes]):
+    """The ids of words.  A new word gives an empty place in ``new``, to be filled before it is read."""
+
+    def __init__(self):
+        self.new: dict[bytes, bytearray] = {}
+
+    def __missing__(self, word: bytes) -> bytearray:
+        return self.new.setdefault(word, bytearray())
 
 
 class TextEncoder:
@@ -44,7 +56,7 @@ class TextEncoder:
     def __init__(self, definition: str, separate_words: bool):
         self.tokenizer = Tokenizer.from_str(definition)
         self.separate_words = separate_words
-        self.known: dict[bytes, bytes] = {}
+        self.known = KnownWords()
 
     def _ids(self, text: str) -> tuple[bytes, list[tuple[int, int]]]:
         found = self.tokenizer.encode(text, add_special_tokens=False)
@@ -69,14 +81,25 @@ class TextEncoder:
                 end = bisect_left(firsts, start, cut)
                 self.known[word], cut = ids[4 * cut : 4 * end], end
 
+    def _fill(self) -> None:
+        """Learn the new words.  Marks behind a letter or digit are words of their own."""
+        new, self.known.new = self.known.new, {}
+        stems = {word: word.rstrip(_MARKS) for word in new if word[-1] in _MARKS}
+        parts = {word: (stem, word[len(stem) :]) for word, stem in stems.items() if stem[-1:].isalnum()}
+        self._learn({part for both in parts.values() for part in both if part not in self.known} | (new.keys() - parts.keys()))
+        for word, (stem, marks) in parts.items():
+            self.known[word] = self.known[stem] + self.known[marks]
+        for word, place in new.items():
+            place += self.known[word]
+
     def __call__(self, texts: list[bytes]) -> list[bytes]:
         if not self.separate_words:
             return [self._ids(text.decode())[0] for text in texts]
         if len(self.known) > _REMEMBERED:
             self.known.clear()
-        split = [_END_OF_WORD.sub(rb" \1 ", text).split() for text in texts]
-        self._learn(set().union(*split) - self.known.keys())
-        return [b"".join(map(self.known.__getitem__, words)) for words in split]
+        found = [list(map(self.known.__getitem__, _END_OF_WORD.sub(rb" \1 ", text).split())) for text in texts]
+        self._fill()
+        return [b"".join(ids) for ids in found]
 
 
 @lru_cache(maxsize=1)
