@@ -85,6 +85,30 @@ def test_no_link_is_lost_in_a_template_family(spark, monkeypatch):
     assert {r.doc_id: r.group_id for r in got.collect()} == {i: root(i) for i in range(len(texts))}
 
 
+def test_chain_of_versions_is_joined_without_rounds(spark, monkeypatch):
+    words = " ".join(_texts(3, 5)).split()
+    texts = []
+    for i in range(30):  # invented versions, each with one more word changed: only the next four are similar
+        words[6 * i + 3] = f"changed{i}"
+        texts.append(" ".join(words))
+    stored, store = [], near_duplicates.Stored.__call__
+    monkeypatch.setattr(near_duplicates.Stored, "__call__", lambda self, table: stored.append(1) or store(self, table))
+    got = near_duplicates.near_duplicate_groups(spark.createDataFrame([(i, t, None, None) for i, t in enumerate(texts)], SCHEMA))
+    assert {r.group_id for r in got.collect()} == {0}
+    assert len(stored) <= 12
+
+
+def test_bucket_gives_one_link_for_each_joined_text():
+    texts = _texts(3, 6)
+    words = texts[0].split()
+    family = [" ".join([*words[:k], "changed", *words[k + 1 :]]) for k in range(40, 60)]
+    node = pa.array([{"a": 99 - i, "b": 0} for i in range(22)])
+    batch = pa.record_batch({"node": node, "text": pa.array(family + texts[1:])})
+    links = near_duplicates._compared_bucket(0.8)(pa.Table.from_batches(near_duplicates._bags(5)(iter([batch]))))
+    assert sorted(x["a"] for x in links["left"].to_pylist()) == list(range(81, 100))
+    assert {x["a"] for x in links["right"].to_pylist()} == {80}
+
+
 def test_different_texts_stay_whatever_their_ids(spark):
     a, b, c, d, e = _texts(5, 7)
     near = e.replace(e.split()[40], "changed", 1)

@@ -13,6 +13,8 @@ the latest point that its text still keeps, so a text costs about as many points
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 import numpy as np
 
 from tidemark.llm.word_hashes import mix
@@ -87,3 +89,19 @@ def similarity(a: np.ndarray, b: np.ndarray) -> float:
     both.sort()
     shared = int((both[1:] == both[:-1]).sum())
     return shared / max(1, len(both) - shared)
+
+
+def similarities(bags: list[np.ndarray]) -> Callable[[np.ndarray], np.ndarray]:
+    """A function that gives the :func:`similarity` of a multiset to each of ``bags``, none of them empty."""
+    sizes = np.array([len(b) for b in bags])
+    starts = np.cumsum(sizes) - sizes
+    values, ids = np.unique(np.concatenate(bags), return_inverse=True)
+
+    def to_each(one: np.ndarray) -> np.ndarray:
+        at = np.minimum(np.searchsorted(values, one), len(values) - 1)
+        held = np.zeros(len(values), bool)
+        held[at[values[at] == one]] = True
+        shared = np.add.reduceat(held[ids], starts, dtype=np.int64)
+        return shared / (sizes + len(one) - shared)
+
+    return to_each
