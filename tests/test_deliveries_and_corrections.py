@@ -51,6 +51,26 @@ def test_deliveries_give_what_full_exports_would(spark, data_root):
     assert rows(job_delta_export_load(spark, folder, out)) == before
 
 
+def test_without_later_deliveries_only_the_full_exports_count(spark, data_root):
+    source, folder = f"{data_root}/sf0.001", new_run_folder(spark, "no-deliveries")
+    ex = JobExports.from_folder(spark, source)
+    ex.snapshot.write.parquet(f"{folder}/job_snapshot.parquet")
+    early = spark.read.parquet(f"{source}/job_delta.parquet").filter(F.col("snapshot_at") <= ex.times[-1])
+    early.write.parquet(f"{folder}/job_delta.parquet")
+    found = job_delta_export_load(spark, folder)
+    assert rows(found.filter("record = 'version'").drop("record")) == rows(ex.history())
+    gone = removals(ex.snapshot, "job_id", "snapshot_at")
+    assert rows(found.filter("record = 'tombstone'").select("job_id", "load_date")) == rows(gone.select("job_id", "removed_at"))
+
+
+def test_removals_of_keys_that_come_back_repeat_or_are_null(spark):
+    # made-up exports 1, 3, 4 and 9
+    seen = [("back", 1), ("back", 4), ("back", 4), ("kept", 1), ("kept", 3), ("kept", 4), ("kept", 9), ("new", 9), (None, 3), (None, None), ("none", None)]
+    found = removals(spark.createDataFrame(seen, "job string, export int"), "job", "export")
+    assert found.columns == ["job", "last_seen_at", "removed_at"]
+    assert rows(found) == rows(spark.createDataFrame([("back", 1, 3), ("back", 4, 9), (None, 3, 4)], "job string, a int, b int"))
+
+
 def test_a_shorter_attribute_list_captures_nothing_again(spark, data_root):
     folder = f"{data_root}/sf0.001"
     ex = JobExports.from_folder(spark, folder)

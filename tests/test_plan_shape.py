@@ -4,9 +4,12 @@ from datetime import datetime
 
 from tidemark.operators.changes import detect_changes
 from tidemark.operators.temporal import as_of, flag_current
+from tidemark.operators.validate import JOB_RULES, quarantine
 from tidemark.plans import job_queries, person_queries
+from tidemark.plans.job_deliveries import job_delta_export_load
 from tidemark.plans.job_exports import JobExports, JobLoader
 from tidemark.sources.store import new_run_folder
+from tidemark.sources.tables import read_job_snapshot
 
 
 def plan(df) -> str:
@@ -52,3 +55,22 @@ def test_current_flag_uses_an_aggregate_not_a_window_over_rows(spark, data_root)
     ex = JobExports.from_folder(spark, f"{data_root}/sf0.001")
     text = plan(flag_current(ex.history()))
     assert "HashAggregate" in text
+
+
+def test_verdicts_group_the_export_once(spark, data_root):
+    verdicts = quarantine(read_job_snapshot(spark, f"{data_root}/sf0.001"), JOB_RULES)
+    verdicts.collect()
+    ran = plan(verdicts).split("== Initial Plan ==")[0]
+    assert ran.count("Scan parquet") == 1 and "ReusedExchange" in ran
+
+
+def test_loads_of_exports_and_deliveries_read_only_their_own_folder(spark, data_root, monkeypatch):
+    scans, extract = [], JobLoader.validated_extract
+
+    def noted(loader, t):
+        scans.append(plan(loader.exports.rows_of(t)))
+        return extract(loader, t)
+
+    monkeypatch.setattr(JobLoader, "validated_extract", noted)
+    job_delta_export_load(spark, f"{data_root}/sf0.001")
+    assert scans and all("PartitionFilters: [isnotnull(export_date" in text for text in scans)

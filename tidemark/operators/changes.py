job_delta_export_load: read each export once

Symptom: Loading exports and deliveries read all of them again for every load, twice each time.
Fix: The exports and deliveries are split into a folder each before the loads, in a temporary folder. The validation sums the repeats of grouped rows, so both uses share one scan and shuffle. Removed keys are found with one window over a key's exports instead of a join of the table with itself.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1110 -> 1128 s, shuffle 3.59 -> 3.57 GB, spill 0.00 -> 0.00 GB, read 7.25 -> 1.88 GB, longest task 5 -> 6 s, peak JVM execution memory of a task 134 -> 151 MB; at 6 GB of input CPU 2567 -> 2256 s, shuffle 21.54 -> 21.43 GB, spill 0.00 -> 0.00 GB, read 42.64 -> 10.42 GB, longest task 9 -> 10 s, peak JVM execution memory of a task 340 -> 235 MB; with hot keys, at 1 GB of input CPU 1075 -> 1113 s, shuffle 3.66 -> 3.64 GB, spill 0.00 -> 0.00 GB, read 7.54 -> 2.20 GB, longest task 3 -> 5 s, peak JVM execution memory of a task 136 -> 151 MB.

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemark.operators.temporal import export_sequence, latest_load
@@ -69,17 +69,16 @@ def removals(presence: DataFrame, key: str, export: str) -> DataFrame:
     """Keys present in one export and absent from the next one.
 
     ``presence`` holds any rows with ``key`` and ``export``; it is reduced to
-    distinct pairs first.  Output: ``key``, ``last_seen_at``, ``removed_at``.
+    distinct pairs first, so the window over a key holds one row per export at most.
+    Output: ``key``, ``last_seen_at``, ``removed_at``.
     A key removed, back and removed again gives two rows.
     """
-    seq = export_sequence(presence, export)
-    seen = presence.select(key, export).distinct().join(seq, export)
-    nxt = seen.select(F.col(key).alias("_k"), (F.col("seq") - 1).alias("_prev_seq"))
-    gone = seen.join(nxt, seen[key].eqNullSafe(nxt["_k"]) & (seen["seq"] == nxt["_prev_seq"]), "left_anti")
-    following = seq.select(F.col(export).alias("removed_at"), (F.col("seq") - 1).alias("_seq"))
-    return gone.join(following, gone["seq"] == following["_seq"]).select(
-        key, F.col(export).alias("last_seen_at"), "removed_at"
-    )
+    following = presence.select(F.col(export).alias("_export")).distinct()
+    following = following.withColumn("removed_at", F.lead("_export").over(Window.orderBy("_export"))).dropna()
+    seen = presence.select(key, export).distinct()
+    seen = seen.withColumn("_next_seen", F.lead(export).over(Window.partitionBy(key).orderBy(export)))
+    gone = seen.join(following, (seen[export] == following["_export"]) & ~F.col("_next_seen").eqNullSafe(F.col("removed_at")))
+    return gone.select(key, F.col(export).alias("last_seen_at"), "removed_at")
 
 
 def consecutive_differences(

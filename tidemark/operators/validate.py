@@ -15,7 +15,7 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -36,8 +36,8 @@ def _payload(df: DataFrame, rules: ExportRules) -> list[str]:
     return [c for c in df.columns if c not in (rules.key, rules.export)]
 
 
-def _verdict(rules: ExportRules, distinct_rows: str):
-    verdict = F.when(F.col(distinct_rows) >= 2, F.lit("conflicting_key"))
+def _verdict(rules: ExportRules, conflicting: Column) -> Column:
+    verdict = F.when(conflicting, F.lit("conflicting_key"))
     for c in rules.required:
         verdict = verdict.when(F.col(c).isNull(), F.lit(f"null_{c}"))
     for c, n in rules.max_length.items():
@@ -46,13 +46,17 @@ def _verdict(rules: ExportRules, distinct_rows: str):
 
 
 def quarantine(snapshot: DataFrame, rules: ExportRules) -> DataFrame:
-    """One row per distinct source row: its columns, ``repeats`` and ``verdict``."""
+    """One row per distinct source row: its columns, ``repeats`` and ``verdict``.
+
+    A key conflicts when it has more rows than the copies of one row.  Summing ``repeats`` lets both
+    sides of the join read the same grouped rows, so the export is scanned and shuffled once.
+    """
     cols = snapshot.columns
     distinct = snapshot.groupBy(*cols).agg(F.count(F.lit(1)).alias("repeats"))
-    per_key = distinct.groupBy(rules.export, rules.key).agg(F.count(F.lit(1)).alias("_distinct_rows"))
-    named = per_key.select(F.col(rules.export).alias("_export"), F.col(rules.key).alias("_key"), "_distinct_rows")
+    per_key = distinct.groupBy(rules.export, rules.key).agg(F.sum("repeats").alias("_key_rows"))
+    named = per_key.select(F.col(rules.export).alias("_export"), F.col(rules.key).alias("_key"), "_key_rows")
     joined = distinct.join(named, F.col(rules.export).eqNullSafe(F.col("_export")) & F.col(rules.key).eqNullSafe(F.col("_key")))
-    return joined.select(*cols, "repeats", _verdict(rules, "_distinct_rows").alias("verdict"))
+    return joined.select(*cols, "repeats", _verdict(rules, F.col("_key_rows") > F.col("repeats")).alias("verdict"))
 
 
 def valid_rows(snapshot: DataFrame, rules: ExportRules) -> DataFrame:

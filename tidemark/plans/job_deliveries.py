@@ -14,7 +14,8 @@ from tidemark.functions.fingerprint import key_fingerprint
 from tidemark.functions.time import ntz
 from tidemark.operators.changes import removals
 from tidemark.plans.job_exports import JobExports, JobLoader, export_times
-from tidemark.sources.store import new_run_folder
+from tidemark.sources.exports import land_exports
+from tidemark.sources.store import new_run_folder, temporary_run_folder
 from tidemark.sources.tables import read_table
 
 
@@ -38,24 +39,27 @@ def job_delta_export_load(spark: SparkSession, folder: str, out: str | None = No
     """Load all full exports, then every later delivery; return the history and the tombstones.
 
     ``record`` tells versions from tombstones.  Each delivery gets its own load, its quarantined
-    rows and its folder of tombstones; a delivery loaded before is skipped.
+    rows and its folder of tombstones; a delivery loaded before is skipped.  Exports and deliveries
+    are split into folders first, which are removed at the end, so that each load reads only its own.
     """
     out = out or new_run_folder(spark, "job-history")
-    exports = JobExports.from_folder(spark, folder)
-    JobLoader(spark, out, exports).replay()
-    last = exports.times[-1]
-    deliveries = read_table(spark, folder, "job_delta").filter(F.col("snapshot_at") > ntz(last))
-    live = deliveries.filter(~F.coalesce("deleted", F.lit(False))).select(*exports.snapshot.columns)
-    history = JobLoader(spark, out, JobExports(live)).replay(export_times(deliveries))
-
-    present = exports.snapshot.select("job_id", "snapshot_at")
-    gone = removals(present, "job_id", "snapshot_at").select("job_id", "removed_at").unionByName(
-        delivered_removals(exports.rows_of(last), deliveries, "job_id", "snapshot_at", "deleted")
-    )
-    stones = gone.select("job_id", key_fingerprint(gone, ["job_id"]).alias("key_hash"), F.col("removed_at").alias("load_date"))
     path = f"{out}/tombstones"
-    by_load = stones.withColumn("removed", F.regexp_replace(F.col("load_date").cast("string"), "[^0-9]", "-"))
-    by_load.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("removed").parquet(path)
+    with temporary_run_folder(spark, "job-arrivals") as landing:
+        exports = JobExports.from_folder(spark, folder).landed(f"{landing}/exports")
+        JobLoader(spark, out, exports).replay()
+        last = exports.times[-1]
+        later = read_table(spark, folder, "job_delta").filter(F.col("snapshot_at") > ntz(last))
+        deliveries = land_exports(later, f"{landing}/deliveries")
+        live = deliveries.filter(~F.coalesce("deleted", F.lit(False))).select(*exports.snapshot.columns)
+        history = JobLoader(spark, out, JobExports(live)).replay(export_times(deliveries))
+
+        present = exports.snapshot.select("job_id", "snapshot_at")
+        gone = removals(present, "job_id", "snapshot_at").select("job_id", "removed_at").unionByName(
+            delivered_removals(exports.rows_of(last), deliveries, "job_id", "snapshot_at", "deleted")
+        )
+        stones = gone.select("job_id", key_fingerprint(gone, ["job_id"]).alias("key_hash"), F.col("removed_at").alias("load_date"))
+        by_load = stones.withColumn("removed", F.regexp_replace(F.col("load_date").cast("string"), "[^0-9]", "-"))
+        by_load.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("removed").parquet(path)
     stored = spark.read.schema(stones.schema).parquet(path).select(F.lit("tombstone").alias("record"), *stones.columns)
     versions = history.read()
     return versions.select(F.lit("version").alias("record"), *versions.columns).unionByName(stored, allowMissingColumns=True)
