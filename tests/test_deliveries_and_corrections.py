@@ -7,7 +7,8 @@ from datetime import timedelta
 from pyspark.sql import functions as F
 
 from tidemark.operators.changes import removals
-from tidemark.plans import cross_queries, person_queries
+from tidemark.plans import cross_queries, job_exports, person_exports, person_queries
+from tidemark.plans.capture import backfill
 from tidemark.plans.job_deliveries import job_delta_export_load
 from tidemark.plans.job_exports import JobExports, JobLoader
 from tidemark.plans.job_queries import job_history_rehash
@@ -139,6 +140,30 @@ def test_both_histories_stand_at_one_instant(spark, data_root):
         assert found[name] == {r for r in stored if r[2] == latest[r[0]]}
 
 
+def test_a_history_of_leading_columns_holds_the_same_rows(spark, data_root):
+    folder = f"{data_root}/sf0.001"
+    for exports, last in ((JobExports.from_folder(spark, folder), "job_id"), (PersonExports.from_folder(spark, folder), "person_id")):
+        at, columns = exports.times[2], exports.spec.columns
+        whole, narrow = exports.history(), exports.until(at).history(last_column=last)
+        assert narrow.columns == [c for c in whole.columns if c not in columns[columns.index(last) + 1 :]]
+        assert rows(narrow) == rows(whole.filter(F.col("load_date") <= at).select(*narrow.columns))
+
+
+def made_histories(monkeypatch):
+    made = []
+    for module in (job_exports, person_exports):
+        monkeypatch.setattr(module, "backfill", lambda *a, **b: made.append(backfill(*a, **b)) or made[-1])
+    return made
+
+
+def test_shared_instant_needs_no_later_export_and_no_column_behind_the_key(spark, data_root, monkeypatch):
+    folder, made = f"{data_root}/sf0.001", made_histories(monkeypatch)
+    at = JobExports.from_folder(spark, folder).times[1]
+    cross_queries.histories_as_of(spark, folder, at)
+    assert len(made) == 2 and all(h.filter(F.col("load_date") > at).isEmpty() for h in made)
+    assert not {"fk_1", "last_name"} & {c for h in made for c in h.columns}
+
+
 def test_person_versions_of_given_people(spark, data_root):
     folder = f"{data_root}/sf0.001"
     everyone = person_queries.person_type2_intervals(spark, folder)

histories_as_of: leave out later exports and unread columns

Symptom: Reading both histories at one instant shuffled 272 MB for tables of 0.08 GB.
Evidence: The histories were built from all exports, also those after the instant, and every version carried all its columns through each shuffle, though only the key, surrogate key and load time are returned.
Fix: Exports after the instant are filtered out before validation and joins, and once the rows are fingerprinted, the columns behind the key are left out. The latest job rows are matched by job_id instead of its 32-character fingerprint. Nothing is broadcast that was not before.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 570 -> 460 s, shuffle 2.81 -> 1.11 GB, spill 0.00 -> 0.00 GB, read 0.62 -> 0.62 GB, longest task 10 -> 7 s, peak JVM execution memory of a task 352 -> 173 MB; at 6 GB of input CPU 1528 -> 1066 s, shuffle 17.48 -> 6.55 GB, spill 0.00 -> 0.00 GB, read 3.71 -> 3.71 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 512 -> 352 MB; with hot keys, at 1 GB of input CPU 538 -> 550 s, shuffle 3.04 -> 1.08 GB, spill 0.00 -> 0.00 GB, read 0.61 -> 0.61 GB, longest task 8 -> 11 s, peak JVM execution memory of a task 503 -> 173 MB.

@@ -177,7 +177,9 @@ class ChangeCapture:
         return staged
 
 
-def backfill(extracts: DataFrame, spec: CaptureSpec, compare: str = "all", materialize: bool = True) -> DataFrame:
+def backfill(
+    extracts: DataFrame, spec: CaptureSpec, compare: str = "all", materialize: bool = True, last_column: str | None = None
+) -> DataFrame:
     """The history that loading ``extracts`` export by export would build.
 
     ``extracts`` holds many exports at once, told apart by ``load_date``.  With
@@ -186,7 +188,14 @@ def backfill(extracts: DataFrame, spec: CaptureSpec, compare: str = "all", mater
     (``spec.unique_per_load`` must hold).  Surrogate keys are numbered exactly as
     the one-by-one loads number them.  With ``materialize`` the result is
     checkpointed, so readers that use it several times compute it once.
+
+    ``last_column`` leaves out the business columns after it, once they are fingerprinted, so readers
+    of the leading ones move less.  The rows stay the same: of equal fingerprint pairs in one load,
+    the smallest row is kept, compared column by column.
     """
+    if last_column is not None:
+        spec = replace(spec, columns=spec.columns[: spec.columns.index(last_column) + 1])
+        extracts = extracts.select(*spec.extract_columns)
     kh, ah = spec.key_hash_column, spec.extract_attr_hash
     if compare == "all":
         rest = [c for c in extracts.columns if c not in (kh, ah, "load_date")]

@@ -21,7 +21,7 @@ from tidemark.spec import JOB_SPEC, PERSON_SPEC
 def consistent_snapshot(histories: dict[str, tuple[DataFrame, str]], at: datetime | str) -> dict[str, DataFrame]:
     """Several histories as they stood at one instant, so joins cannot mix states.
 
-    ``histories`` maps a name to ``(history, key_hash_column)``; every history is
+    ``histories`` maps a name to ``(history, key column)``; every history is
     cut at the same ``at``.
     """
     return {name: as_of(h, at, key=key) for name, (h, key) in histories.items()}
@@ -33,10 +33,9 @@ def histories_as_of(spark: SparkSession, folder: str, at: datetime | str | None
     people = PersonExports.from_folder(spark, folder)
     if at is None:
         at = jobs.times[len(jobs.times) // 2]
-    states = consistent_snapshot(
-        {"job": (jobs.history(), JOB_SPEC.key_hash_column), "person": (people.history(), PERSON_SPEC.key_hash_column)},
-        at,
-    )
+    job_history = jobs.until(at).history(last_column="job_id")
+    person_history = people.until(at).history(last_column="person_id")
+    states = consistent_snapshot({"job": (job_history, "job_id"), "person": (person_history, PERSON_SPEC.key_hash_column)}, at)
     job_rows = states["job"].select(
         F.lit("job").alias("history"), F.col("job_id").alias("business_id"), F.col("sk"), "load_date"
     )

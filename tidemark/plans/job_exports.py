@@ -44,6 +44,10 @@ class JobExports:
         """The same exports split into a folder each, for jobs that load one after the other."""
         return JobExports(land_exports(self.snapshot, path, self.rules.export), self.spec, self.rules)
 
+    def until(self, at: datetime | str) -> JobExports:
+        """The exports up to ``at``, which is all that a state as of ``at`` depends on."""
+        return JobExports(self.snapshot.filter(F.col(self.rules.export) <= ntz(at)), self.spec, self.rules)
+
     @property
     def times(self) -> list[datetime]:
         if self._times is None:
@@ -80,9 +84,9 @@ class JobExports:
             self._extracts = self.extracts().checkpoint()
         return self._extracts
 
-    def history(self, times: list[datetime] | None = None, compare: str = "all") -> DataFrame:
-        """The history loading these exports in time order builds, in one pass."""
-        return backfill(self.extracts(times), self.spec, compare)
+    def history(self, times: list[datetime] | None = None, compare: str = "all", last_column: str | None = None) -> DataFrame:
+        """The history loading these exports in time order builds, in one pass, up to ``last_column`` if given."""
+        return backfill(self.extracts(times), self.spec, compare, last_column=last_column)
 
 
 class JobLoader:

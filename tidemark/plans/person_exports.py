@@ -73,6 +73,10 @@ class PersonExports:
         other._exclusions = self._exclusions
         return other
 
+    def until(self, at: datetime | str) -> PersonExports:
+        """The exports up to ``at``, which is all that a state as of ``at`` depends on."""
+        return self.of_people(self.sources.person.filter(F.col("snapshot_at") <= ntz(at)))
+
     @property
     def times(self) -> list[datetime]:
         if self._times is None:
@@ -123,9 +127,9 @@ class PersonExports:
             self._extracts = self.extracts().checkpoint()
         return self._extracts
 
-    def history(self, times: list[datetime] | None = None) -> DataFrame:
-        """The history the daily refreshes build, computed in one pass."""
-        return backfill(self.extracts(times), self.spec)
+    def history(self, times: list[datetime] | None = None, last_column: str | None = None) -> DataFrame:
+        """The history the daily refreshes build, computed in one pass, up to ``last_column`` if given."""
+        return backfill(self.extracts(times), self.spec, last_column=last_column)
 
 
 class PersonRefresh:
