@@ -11,7 +11,7 @@ from tidemark.plans import cross_queries, job_exports, person_exports, person_qu
 from tidemark.plans.capture import backfill
 from tidemark.plans.job_deliveries import job_delta_export_load
 from tidemark.plans.job_exports import JobExports, JobLoader
-from tidemark.plans.job_queries import job_history_rehash
+from tidemark.plans.job_queries import job_history_rehash, job_state_diff
 from tidemark.plans.person_exports import PersonExports
 from tidemark.sources.store import new_run_folder
 from tidemark.spec import JOB_SPEC, PERSON_SPEC
@@ -164,6 +164,12 @@ def test_shared_instant_needs_no_later_export_and_no_column_behind_the_key(spark
     assert not {"fk_1", "last_name"} & {c for h in made for c in h.columns}
 
 
+def test_state_diff_moves_no_column_behind_the_key(spark, data_root, monkeypatch):
+    made = made_histories(monkeypatch)
+    job_state_diff(spark, f"{data_root}/sf0.001")
+    assert [h.columns for h in made] == [["sk", "job_id", "load_date", "source_name", "key_hash", "attr_hash"]]
+
+
 def test_person_versions_of_given_people(spark, data_root):
     folder = f"{data_root}/sf0.001"
     everyone = person_queries.person_type2_intervals(spark, folder)

job_state_diff: carry only the key and fingerprints through the history

Symptom: Comparing two states of the jobs shuffled 204 MB for a table of 0.05 GB.
Evidence: The largest shuffle after validation picked the first load of each version and carried all its columns, 83 MB, though the comparison reads only the job, its fingerprint and its load time.
Fix: Once the rows are fingerprinted, the columns behind job_id are left out of the history. Both states are matched by job_id instead of its 32-character fingerprint.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 422 -> 361 s, shuffle 2.06 -> 1.22 GB, spill 0.00 -> 0.00 GB, read 0.45 -> 0.45 GB, longest task 11 -> 10 s, peak JVM execution memory of a task 352 -> 285 MB; at 6 GB of input CPU 1074 -> 958 s, shuffle 13.39 -> 7.65 GB, spill 0.00 -> 0.00 GB, read 2.71 -> 2.71 GB, longest task 8 -> 10 s, peak JVM execution memory of a task 253 -> 235 MB; with hot keys, at 1 GB of input CPU 399 -> 408 s, shuffle 2.03 -> 1.14 GB, spill 0.00 -> 0.00 GB, read 0.45 -> 0.45 GB, longest task 9 -> 9 s, peak JVM execution memory of a task 285 -> 218 MB.

@@ -256,9 +256,9 @@ def job_state_diff(
     ex = _exports(spark, folder)
     a = _pick(ex.times, a, 1)
     b = _pick(ex.times, b, len(ex.times) - 1)
-    history = ex.history()
-    sa = as_of(history, a).select("job_id", F.col("attr_hash").alias("attr_hash_a"), F.col("load_date").alias("load_date_a"))
-    sb = as_of(history, b).select("job_id", F.col("attr_hash").alias("attr_hash_b"), F.col("load_date").alias("load_date_b"))
+    history = ex.history(last_column="job_id")
+    sa = as_of(history, a, key="job_id").select("job_id", F.col("attr_hash").alias("attr_hash_a"), F.col("load_date").alias("load_date_a"))
+    sb = as_of(history, b, key="job_id").select("job_id", F.col("attr_hash").alias("attr_hash_b"), F.col("load_date").alias("load_date_b"))
     both = sa.join(sb, "job_id", "full")
     return both.filter(~F.col("attr_hash_a").eqNullSafe(F.col("attr_hash_b"))).select(
         "job_id", "attr_hash_a", "load_date_a", "attr_hash_b", "load_date_b"
